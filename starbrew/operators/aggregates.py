@@ -73,6 +73,8 @@ class ConflictingRowsError(ValueError):
 class LatestRows:
     rows: DataFrame
     quarantine: DataFrame
+    count: int
+    greatest_order: object
 
 
 def latest_per_key(
@@ -91,8 +93,9 @@ def latest_per_key(
     Two aggregations do the work, both with map-side partial aggregation, so a key that
     holds a large share of the rows is folded before it is shuffled: per (key, order)
     the smallest and largest whole row (equal exactly when all its rows are identical),
-    then per key the pair with the greatest order value. The result is materialised once
-    because it is both checked and read by every downstream table.
+    then per key the pair with the greatest order value. The result is written once to
+    the shared folder, observing the number of conflicts and the greatest order value
+    in the same pass, because every downstream table reads it.
     """
     cols = df.columns
     blank = F.trim(F.col(key)) == ""
@@ -103,13 +106,20 @@ def latest_per_key(
     latest = per_batch.groupBy(key).agg(
         F.max_by(F.struct("lo", "hi"), F.col(order_col)).alias("b")
     ).select(
-        F.col("b.lo").alias("row"),
-        (~F.col("b.lo").eqNullSafe(F.col("b.hi"))).alias("conflict"),
+        *[F.col(f"b.lo.`{c}`").alias(c) for c in cols],
+        (~F.col("b.lo").eqNullSafe(F.col("b.hi"))).alias("__conflict"),
     )
-    latest = materialize(latest)
-    bad = latest.where("conflict").select(F.col(f"row.{key}").alias(key))
-    sample = [r[key] for r in bad.orderBy(key).limit(examples).collect()]
-    if sample:
-        total = bad.count() if len(sample) == examples else len(sample)
-        raise ConflictingRowsError(key, sample, total)
-    return LatestRows(latest.select("row.*"), quarantine)
+    stored, metrics = materialize(
+        latest,
+        "latest-per-key",
+        [
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.col("__conflict").cast("long")).alias("conflicts"),
+            F.max(F.col(order_col)).alias("greatest"),
+        ],
+    )
+    if metrics.get("conflicts"):
+        bad = stored.where("__conflict").select(key)
+        sample = [r[key] for r in bad.orderBy(key).limit(examples).collect()]
+        raise ConflictingRowsError(key, sample, int(metrics["conflicts"]))
+    return LatestRows(stored.drop("__conflict"), quarantine, int(metrics["rows"]), metrics.get("greatest"))

@@ -1,23 +1,34 @@
-"""Dense, ordered surrogate keys that scale past one partition.
+"""Dense, ordered surrogate keys.
 
-``row_number()`` over a window with no partition moves every row into one task. Here the
-rows are range-partitioned on the order columns instead, materialised once so that the
-sampled range bounds cannot change between jobs, and numbered in two steps: a running
-position inside each partition and the number of rows in all earlier partitions. Only
-one count per partition travels to a single task.
+``row_number()`` over a window with no partition moves every row into one task. That is
+used here only when the caller has proven the input small (``rows_bound``). Otherwise
+the rows are range-partitioned on the order columns and sorted inside each range; while
+the ranges are written once to the shared folder, each row records its range and its
+position inside it. Afterwards one count per range reaches the driver, and a row's key
+is the number of rows in all earlier ranges plus its position.
+
+Both paths check that the order columns are unique in the same pass (equal keys are
+adjacent after sorting, and always fall into the same range) and return the measured
+size of the result, so callers can decide on a broadcast without another scan.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starbrew.operators.quality import assert_unique
+from starbrew.operators.sizing import FIXED_WIDTH, Size, size_from, size_metrics
 from starbrew.session import materialize
 
-_PART = "__part"
-_LOCAL = "__local"
-_OFFSET = "__offset"
-_COUNT = "__count"
+_RANGE = "__range"
+_POS = "__pos"
+_DUP = "__dup"
+
+# Largest input, in rows, that one task may number with a single sorted window.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def _ordering(cols: list[str]):
@@ -25,34 +36,73 @@ def _ordering(cols: list[str]):
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
+def _cols(df: DataFrame):
+    return [F.col(f"`{c}`") for c in df.columns]
+
+
 def dense_key(
     df: DataFrame,
     order_cols: list[str],
     key_col: str,
+    rows_bound: int | None = None,
     partitions: int | None = None,
-) -> DataFrame:
+    unique_check: str | None = None,
+) -> tuple[DataFrame, Size]:
     """Add ``key_col``: the 1-based position of each row in ascending ``order_cols`` order.
 
-    Keys are exactly 1..n with no gaps whatever the partitioning. Rows that tie on all
-    order columns get distinct keys in an unspecified order, as with ``row_number``.
-    The key comes first, then the columns of ``df``.
+    Keys are exactly 1..n with no gaps whatever the partitioning. With ``unique_check``
+    set, repeated order values raise :class:`~starbrew.operators.quality.DuplicateKeyError`
+    under that check name (NULL parts compare equal); otherwise ties get distinct keys in
+    an unspecified order, as with ``row_number``. Returns the keyed rows (key first,
+    then the columns of ``df``), read from the materialised copy, and their size.
     """
+    if rows_bound is not None and rows_bound <= SINGLE_TASK_ROWS:
+        keyed, size, dups = _single_task(df, order_cols, key_col)
+    else:
+        keyed, size, dups = _by_ranges(df, order_cols, key_col, partitions)
+    if unique_check and dups:
+        assert_unique(df, order_cols, unique_check, nulls_exempt=False)
+    return keyed, Size(size.rows, size.bytes + FIXED_WIDTH * size.rows)
+
+
+def _single_task(df: DataFrame, order_cols: list[str], key_col: str):
+    w = Window.orderBy(*_ordering(order_cols))
+    keys = F.struct(*[F.col(c) for c in order_cols])
+    numbered = df.select(
+        F.row_number().over(w).cast("long").alias(key_col),
+        *_cols(df),
+        keys.eqNullSafe(F.lag(keys).over(w)).alias(_DUP),
+    )
+    metrics = size_metrics(df.schema) + [F.sum(F.col(_DUP).cast("long")).alias("dups")]
+    stored, seen = materialize(numbered, "dense-key", metrics)
+    return stored.drop(_DUP), size_from(seen), int(seen.get("dups") or 0)
+
+
+def _by_ranges(df: DataFrame, order_cols: list[str], key_col: str, partitions: int | None):
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = materialize(
-        df.repartitionByRange(n, *_ordering(order_cols)).sortWithinPartitions(*_ordering(order_cols))
-    )
-    # Within a partition, monotonically_increasing_id counts rows in their stored order
-    # (the partition index sits in the upper 31 bits), so subtracting it leaves the
-    # 0-based position inside the partition without another shuffle.
-    numbered = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
-        _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    ranged = df.repartitionByRange(n, *_ordering(order_cols)).sortWithinPartitions(*_ordering(order_cols))
+    # Within a task, monotonically_increasing_id counts rows in iteration order with the
+    # partition index in its upper 31 bits; removing that index leaves the position.
+    tagged = ranged.select(
+        F.spark_partition_id().alias(_RANGE),
+        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias(_POS),
+        *_cols(df),
     )
-    counts = numbered.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
-    # One row per partition, so this window runs over a proven-small input.
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
-    keyed = numbered.join(F.broadcast(offsets), _PART).withColumn(
-        key_col, (F.col(_OFFSET) + F.col(_LOCAL) + F.lit(1)).cast("long")
+    stored, seen = materialize(tagged, "dense-key", size_metrics(df.schema))
+    # At most one row per range reaches the driver: a proven bound.
+    per_range = stored.groupBy(_RANGE).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*[F.col(c) for c in order_cols])).alias("keys")
+    ).collect()
+    offsets, running, dups = {}, 0, 0
+    for r in sorted(per_range, key=lambda r: r[_RANGE]):
+        offsets[r[_RANGE]] = running
+        running += r["n"]
+        dups += r["n"] - r["keys"]
+    offset = (
+        F.create_map(*chain.from_iterable((F.lit(p), F.lit(o).cast("long")) for p, o in offsets.items()))[F.col(_RANGE)]
+        if offsets
+        else F.lit(0).cast("long")
     )
-    return keyed.select(key_col, *df.columns)
+    keyed = stored.select((offset + F.col(_POS) + F.lit(1)).cast("long").alias(key_col), *_cols(df))
+    return keyed, size_from(seen), dups

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,26 +24,31 @@ class Size:
     bytes: int
 
 
-def measure(df: DataFrame) -> Size:
-    """Count rows and an upper estimate of the in-memory bytes of ``df`` in one pass."""
-    parts = [F.count(F.lit(1)).alias("rows")]
-    text = [
-        F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0))
-        for f in df.schema.fields
-        if isinstance(f.dataType, (T.StringType, T.BinaryType))
+def _is_text(f: T.StructField) -> bool:
+    return isinstance(f.dataType, (T.StringType, T.BinaryType))
+
+
+def size_metrics(schema: T.StructType, prefix: str = "") -> list[Column]:
+    """Aggregates giving the row count and an upper estimate of the in-memory bytes."""
+    text = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) for f in schema.fields if _is_text(f)]
+    fixed = sum(1 for f in schema.fields if not _is_text(f))
+    per_row = F.lit(ROW_OVERHEAD + FIXED_WIDTH * fixed)
+    for t in text:
+        per_row = per_row + t
+    return [
+        F.count(F.lit(1)).alias(f"{prefix}rows"),
+        F.coalesce(F.sum(per_row.cast("long")), F.lit(0)).alias(f"{prefix}bytes"),
     ]
-    fixed = sum(1 for f in df.schema.fields if not isinstance(f.dataType, (T.StringType, T.BinaryType)))
-    if text:
-        total = text[0]
-        for t in text[1:]:
-            total = total + t
-        parts.append(F.sum(total.cast("long")).alias("text"))
-    else:
-        parts.append(F.lit(0).cast("long").alias("text"))
-    row = df.agg(*parts).first()
-    rows = int(row["rows"])
-    payload = int(row["text"] or 0)
-    return Size(rows, payload + rows * (ROW_OVERHEAD + FIXED_WIDTH * fixed))
+
+
+def size_from(metrics: dict, prefix: str = "") -> Size:
+    return Size(int(metrics[f"{prefix}rows"]), int(metrics[f"{prefix}bytes"]))
+
+
+def measure(df: DataFrame) -> Size:
+    """Count rows and estimate bytes of ``df`` in one pass."""
+    row = df.agg(*size_metrics(df.schema)).first()
+    return Size(int(row["rows"]), int(row["bytes"]))
 
 
 def broadcast_limit(df: DataFrame) -> int:

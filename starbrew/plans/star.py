@@ -21,7 +21,7 @@ from starbrew.operators.aggregates import LatestRows, latest_per_key
 from starbrew.operators.keys import dense_key
 from starbrew.operators.lookup import attach_by_key, lookup_key
 from starbrew.operators.quality import assert_unique
-from starbrew.operators.sizing import Size, measure
+from starbrew.operators.sizing import Size
 from starbrew.plans.layout import FACT_COLUMNS, PLACE_COLUMNS, read_table
 from starbrew.plans.staging import STAGE_RECORDS_SQL, stage_records
 
@@ -36,7 +36,13 @@ def _batch_stamp(current: DataFrame) -> str | None:
     return current.agg(F.max("ingested_at_utc")).first()[0]
 
 
-def build_type_dimension(current: DataFrame, stamp: str | None = None) -> DataFrame:
+def _with_stamp_size(size: Size, stamp: str | None) -> Size:
+    return Size(size.rows, size.bytes + size.rows * len((stamp or "").encode("utf-8")))
+
+
+def type_dimension(
+    current: DataFrame, stamp: str | None = None, rows_bound: int | None = None
+) -> tuple[DataFrame, Size]:
     """Distinct non-blank categories with dense keys in binary order and the batch stamp."""
     stamp = _batch_stamp(current) if stamp is None else stamp
     types = (
@@ -44,18 +50,30 @@ def build_type_dimension(current: DataFrame, stamp: str | None = None) -> DataFr
         .select(F.col("brewery_type").alias("type"))
         .distinct()
     )
-    keyed = dense_key(types, ["type"], "type_id")
-    return keyed.select("type_id", "type", F.lit(stamp).cast("string").alias("ingested_at_utc"))
+    keyed, size = dense_key(types, ["type"], "type_id", rows_bound=rows_bound, unique_check="unique type")
+    dim = keyed.select("type_id", "type", F.lit(stamp).cast("string").alias("ingested_at_utc"))
+    return dim, _with_stamp_size(size, stamp)
 
 
-def build_geo_dimension(current: DataFrame, stamp: str | None = None) -> DataFrame:
+def geo_dimension(
+    current: DataFrame, stamp: str | None = None, rows_bound: int | None = None
+) -> tuple[DataFrame, Size]:
     """Distinct places with a known country, keyed in country, state, city order (NULLs first)."""
     stamp = _batch_stamp(current) if stamp is None else stamp
     places = current.where(F.col("country").isNotNull()).select(*PLACE_COLUMNS).distinct()
-    keyed = dense_key(places, PLACE_COLUMNS, "geo_id")
-    return keyed.select(
+    keyed, size = dense_key(places, PLACE_COLUMNS, "geo_id", rows_bound=rows_bound, unique_check="unique place")
+    dim = keyed.select(
         "geo_id", "city", "state_province", "country", F.lit(stamp).cast("string").alias("ingested_at_utc")
     )
+    return dim, _with_stamp_size(size, stamp)
+
+
+def build_type_dimension(current: DataFrame, stamp: str | None = None) -> DataFrame:
+    return type_dimension(current, stamp)[0]
+
+
+def build_geo_dimension(current: DataFrame, stamp: str | None = None) -> DataFrame:
+    return geo_dimension(current, stamp)[0]
 
 
 def build_entity_table(
@@ -144,13 +162,12 @@ def model_star(raw: DataFrame, null_safe: bool = False, strict: bool = False) ->
     staged = stage_records(raw, strict=strict)
     latest = current_rows(staged)
     current = latest.rows
-    stamp = _batch_stamp(current)
-    dim_type = build_type_dimension(current, stamp)
-    dim_geo = build_geo_dimension(current, stamp)
-    assert_unique(dim_type, ["type"], "unique type")
-    assert_unique(dim_geo, PLACE_COLUMNS, "unique place", nulls_exempt=False)
-    sizes = {"dim_type": measure(dim_type), "dim_geo": measure(dim_geo)}
-    assert_unique(current, ["brewery_id"], "unique brewery_id")
+    stamp = latest.greatest_order
+    # A dimension has at most one row per current row: a proven bound on its size.
+    dim_type, type_size = type_dimension(current, stamp, rows_bound=latest.count)
+    dim_geo, geo_size = geo_dimension(current, stamp, rows_bound=latest.count)
+    sizes = {"dim_type": type_size, "dim_geo": geo_size}
+    # brewery_id is unique here by construction: latest_per_key groups by it.
     keyed = with_keys(current, dim_type, dim_geo, null_safe, sizes["dim_type"], sizes["dim_geo"])
     return StarSchema(staged, current, latest.quarantine, dim_type, dim_geo, keyed.select(*FACT_COLUMNS), sizes, keyed)
 

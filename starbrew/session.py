@@ -1,10 +1,11 @@
-"""Session-level helpers: the shared scratch folder and reliable materialisation."""
+"""Session-level helpers: the shared scratch folder and one-pass materialisation."""
 
 from __future__ import annotations
 
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,14 +32,25 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starbrew/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def materialize(
+    df: DataFrame, purpose: str, metrics: list[Column] | None = None
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Compute ``df`` once, write it below the shared folder and read it back.
 
-    Used where a result is read several times (current rows feed three tables) or where
-    recomputation would not be stable (range bounds of a sampled partitioning).
+    The written table cuts the lineage: later readers (and retried tasks after a lost
+    executor) read the files instead of recomputing shuffles whose outcome could differ,
+    such as sampled range bounds. ``metrics`` are aggregate expressions observed during
+    the same write, so counts and sizes need no extra pass; they are returned by name.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_folder(spark, purpose)
+    observation = None
+    if metrics:
+        observation = Observation(purpose)
+        df = df.observe(observation, *metrics)
+    df.write.mode("errorifexists").parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
+    return back, (dict(observation.get) if observation is not None else {})
 
 
 def session_time_zone(spark: SparkSession) -> str:
