@@ -24,11 +24,12 @@ def _text(raw: DataFrame, name: str):
     return F.col(name) if name in raw.columns else F.lit(None).cast("string")
 
 
-def stage_records(raw: DataFrame, strict: bool = False) -> DataFrame:
+def stage_records(raw: DataFrame, strict: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Staging rows of a raw directory table.
 
     ``strict`` turns every coordinate that is not wholly a number into NULL instead of
-    reading its leading number (or 0.0).
+    reading its leading number (or 0.0). ``keep`` columns (lineage) are passed through
+    in front.
     """
     cleaned = {
         "brewery_id": F.col("id"),
@@ -44,7 +45,8 @@ def stage_records(raw: DataFrame, strict: bool = False) -> DataFrame:
         "latitude", "longitude", "address_1", "address_2", "address_3", "phone", "website_url",
         "ingested_at_utc",
     ]
-    return raw.where(F.col("id").isNotNull()).select(*[cleaned[c].alias(c) for c in order])
+    lineage = [F.col(c) for c in (keep or [])]
+    return raw.where(F.col("id").isNotNull()).select(*lineage, *[cleaned[c].alias(c) for c in order])
 
 
 def run_stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
