@@ -62,9 +62,14 @@ def broadcast_limit(df: DataFrame) -> int:
 
 
 def broadcast_if_small(df: DataFrame, size: Size | None = None) -> DataFrame:
-    """Hint a broadcast of ``df`` when its measured size fits the broadcast threshold."""
+    """Hint a broadcast of ``df`` when its measured ``size`` fits the broadcast threshold.
+
+    Without a measured size no hint is given: adaptive execution then measures the
+    side's actual shuffle output at run time and broadcasts it only when it is below
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``, keeping a sort-merge join
+    otherwise. Either way the decision rests on a measured size, never on an estimate.
+    """
     limit = broadcast_limit(df)
-    if limit <= 0:
+    if size is None or limit <= 0:
         return df
-    size = size or measure(df)
     return F.broadcast(df) if size.bytes <= limit else df

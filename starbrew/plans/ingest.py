@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from starbrew.functions.time import utc_compact_stamp, utc_iso_seconds
 from starbrew.operators.sizing import broadcast_if_small
 from starbrew.plans.layout import KNOWN_RECORD_KEYS, read_table
-from starbrew.session import new_work_folder, session_time_zone
+from starbrew.session import materialize, new_work_folder, session_time_zone
 from starbrew.sources.pages import (
     decode_pages,
     page_drift_duplicates,
@@ -55,8 +55,10 @@ def snapshot_lines_of(pages: DataFrame) -> DataFrame:
     """``(run_id, snapshot_name, line_no, line)``: records of successful runs in page order."""
     records, _ = paginated_scan(pages)
     numbered = line_numbers(records, "run_id", ["page", "position"])
-    stamps = broadcast_if_small(run_stamps(pages))
-    return numbered.join(stamps, "run_id").select("run_id", "snapshot_name", "line_no", F.col("record").alias("line"))
+    stamps = run_stamps(pages)
+    return numbered.join(stamps, "run_id").select(
+        "run_id", "snapshot_name", "line_no", F.col("record").alias("line"), "ingested_at_utc"
+    )
 
 
 def raw_rows(lines: DataFrame, source: str = DEFAULT_SOURCE, keep: list[str] | None = None) -> DataFrame:
@@ -123,7 +125,6 @@ def ingest_raw(
     step = after_step or (lambda name: None)
     snapshots, raw_folder, progress = f"{out_folder}/snapshots", f"{out_folder}/raw", f"{out_folder}/progress"
     done = _committed_runs(spark, progress)
-    names = broadcast_if_small(run_stamps(pages))
     if done is not None:
         # One row per run on each side: finding the pending runs is a small job.
         ok = reassemble_runs(pages).runs.where("succeeded").select("run_id")
@@ -132,11 +133,11 @@ def ingest_raw(
     lines = snapshot_lines_of(pages)
     if done is not None:
         lines = lines.join(done, "run_id", "left_anti")
+    # Written once to the shared folder: the snapshot and the flattening both read it.
+    lines, _ = materialize(lines, "snapshot-lines")
     write_snapshots(lines.select("snapshot_name", "line_no", "line"), snapshots)
     step("snapshots")
-    written = read_snapshots(spark, snapshots).join(names, "snapshot_name")
-    if done is not None:
-        written = written.join(done, "run_id", "left_anti")
+    written = lines
     rows = raw_rows(written.select("line", "ingested_at_utc", "run_id"), source, keep=["run_id"])
     fresh = mode == "replace" and done is None
     writer = rows.write.partitionBy("run_id")
@@ -199,7 +200,7 @@ def run_jsonl_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "jsonl-snapshot")
     lines = snapshot_lines_of(pages)
     write_snapshots(lines.select("snapshot_name", "line_no", "line"), folder)
-    names = broadcast_if_small(run_stamps(pages).select("run_id", "snapshot_name"))
+    names = run_stamps(pages).select("run_id", "snapshot_name")
     back = read_snapshots(spark, folder).join(names, "snapshot_name")
     return back.select("run_id", "snapshot_name", "line_no", "line")
 

@@ -49,9 +49,32 @@ FACT_TABLE = "dim_brewery"
 STAR_TABLES = [FACT_TABLE, GEO_TABLE, TYPE_TABLE]
 
 
+# Declared layouts of the input tables, so reading them needs no schema inference.
+DECLARED_SCHEMAS = {
+    "raw_breweries": RAW_SCHEMA,
+    "api_pages": T.StructType([
+        T.StructField("fetch_id", T.LongType()), T.StructField("run_id", T.LongType()),
+        T.StructField("page", T.IntegerType()), T.StructField("per_page", T.IntegerType()),
+        T.StructField("max_pages", T.IntegerType()), T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
+    ]),
+    "snapshot_lines": T.StructType([
+        T.StructField("snapshot_name", T.StringType()), T.StructField("run_id", T.LongType()),
+        T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]),
+    "brewery_registry": T.StructType(
+        [T.StructField(c, T.DoubleType() if c in ("latitude", "longitude") else T.StringType()) for c in STAGING_COLUMNS]
+    ),
+}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<data_dir>/<name>.parquet`` with its declared layout."""
+    reader = spark.read
+    if name in DECLARED_SCHEMAS:
+        reader = reader.schema(DECLARED_SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def with_columns_of(df: DataFrame, schema: T.StructType) -> DataFrame:

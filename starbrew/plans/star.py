@@ -12,6 +12,7 @@ Data flow and where data crosses the network:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -163,9 +164,12 @@ def model_star(raw: DataFrame, null_safe: bool = False, strict: bool = False) ->
     latest = current_rows(staged)
     current = latest.rows
     stamp = latest.greatest_order
-    # A dimension has at most one row per current row: a proven bound on its size.
-    dim_type, type_size = type_dimension(current, stamp, rows_bound=latest.count)
-    dim_geo, geo_size = geo_dimension(current, stamp, rows_bound=latest.count)
+    # A dimension has at most one row per current row: a proven bound on its size. The
+    # two dimensions are independent jobs over the same stored rows, so they run at once.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        types = pool.submit(type_dimension, current, stamp, latest.count)
+        places = pool.submit(geo_dimension, current, stamp, latest.count)
+        (dim_type, type_size), (dim_geo, geo_size) = types.result(), places.result()
     sizes = {"dim_type": type_size, "dim_geo": geo_size}
     # brewery_id is unique here by construction: latest_per_key groups by it.
     keyed = with_keys(current, dim_type, dim_geo, null_safe, sizes["dim_type"], sizes["dim_geo"])

@@ -62,18 +62,25 @@ def decode_pages(pages: DataFrame) -> Decoded:
 
 
 def final_responses(pages: DataFrame) -> DataFrame:
-    """The last response per (run, page), by ``fetched_at``, with its element count."""
-    last = pages.groupBy("run_id", "page").agg(
-        F.max_by(F.struct("http_status", "body", "fetch_id", "max_pages"), F.col("fetched_at")).alias("f")
+    """The last response per (run, page), by ``fetched_at``: metadata only.
+
+    Bodies are parsed once, map-side, for their element count; only ids, statuses and
+    counts are shuffled. Bodies are joined back by ``fetch_id`` for the pages a run reads.
+    """
+    meta = pages.select(
+        "run_id", "page", "fetch_id", "fetched_at", "http_status", "max_pages",
+        body_length(F.col("body")).alias("elements"),
+    )
+    last = meta.groupBy("run_id", "page").agg(
+        F.max_by(F.struct("http_status", "elements", "fetch_id", "max_pages"), F.col("fetched_at")).alias("f")
     )
     return last.select(
         "run_id", "page",
         F.col("f.http_status").alias("http_status"),
-        F.col("f.body").alias("body"),
         F.col("f.fetch_id").alias("fetch_id"),
         F.col("f.max_pages").alias("max_pages"),
-        body_length(F.col("f.body")).alias("elements"),
-        is_good_response(F.col("f.http_status"), F.col("f.body")).alias("good"),
+        F.col("f.elements").alias("elements"),
+        ((F.col("f.http_status") == 200) & F.col("f.elements").isNotNull()).alias("good"),
     )
 
 
@@ -81,13 +88,16 @@ def final_responses(pages: DataFrame) -> DataFrame:
 class Runs:
     """Outcome of reassembling every run: the pages to read and the verdict."""
 
+    pages: DataFrame
     finals: DataFrame
     runs: DataFrame
 
     def read_pages(self) -> DataFrame:
-        """Final responses of the pages a successful run reads, pages 1..last_page."""
+        """Final responses (with bodies) of the pages successful runs read, 1..last_page."""
         ok = broadcast_if_small(self.runs.where("succeeded").select("run_id", "last_page"))
-        return self.finals.join(ok, "run_id").where(F.col("page") <= F.col("last_page"))
+        chosen = self.finals.join(ok, "run_id").where(F.col("page") <= F.col("last_page"))
+        chosen = broadcast_if_small(chosen.select("fetch_id", "elements"))
+        return self.pages.join(chosen, "fetch_id").select("run_id", "page", "fetch_id", "elements", "body")
 
     def failed(self) -> DataFrame:
         return self.runs.where(~F.col("succeeded")).select("run_id", "first_bad_page")
@@ -149,7 +159,7 @@ def reassemble_runs(pages: DataFrame) -> Runs:
             & (F.col("first_empty_page").isNull() | (F.col("first_empty_page") > F.col("cap")))
         ).alias("capped"),
     )
-    return Runs(finals, runs)
+    return Runs(pages, finals, runs)
 
 
 def paginated_scan(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
