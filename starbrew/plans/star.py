@@ -148,10 +148,29 @@ class StarSchema:
     fact: DataFrame
     sizes: dict[str, Size] = field(default_factory=dict)
     keyed: DataFrame | None = None
+    stamp: str | None = None
 
     def wide(self) -> DataFrame:
-        return denormalize(
-            self.fact, self.dim_type, self.dim_geo, self.sizes.get("dim_type"), self.sizes.get("dim_geo")
+        """The wide view of this build, without joining the dimensions back by key.
+
+        A row whose lookup found a place (or category) carries exactly that dimension
+        row's values, and every dimension row carries this build's stamp, so the place
+        and category columns come from the row itself wherever its key is set. This
+        gives the same rows as :func:`denormalize` over the published tables with two
+        lookups per row instead of four.
+        """
+        if self.keyed is None:
+            return denormalize(
+                self.fact, self.dim_type, self.dim_geo, self.sizes.get("dim_type"), self.sizes.get("dim_geo")
+            )
+        has_geo, has_type = F.col("geo_id").isNotNull(), F.col("type_id").isNotNull()
+        stamp = F.lit(self.stamp).cast("string")
+        return self.keyed.select(
+            *FACT_COLUMNS,
+            *[F.when(has_geo, F.col(c)).alias(c) for c in ("city", "state_province", "country")],
+            F.when(has_geo, stamp).alias("geo_ingested_at_utc"),
+            F.when(has_type, F.col("brewery_type")).alias("type"),
+            F.when(has_type, stamp).alias("type_ingested_at_utc"),
         )
 
 
@@ -173,7 +192,9 @@ def model_star(raw: DataFrame, null_safe: bool = False, strict: bool = False) ->
     sizes = {"dim_type": type_size, "dim_geo": geo_size}
     # brewery_id is unique here by construction: latest_per_key groups by it.
     keyed = with_keys(current, dim_type, dim_geo, null_safe, sizes["dim_type"], sizes["dim_geo"])
-    return StarSchema(staged, current, latest.quarantine, dim_type, dim_geo, keyed.select(*FACT_COLUMNS), sizes, keyed)
+    return StarSchema(
+        staged, current, latest.quarantine, dim_type, dim_geo, keyed.select(*FACT_COLUMNS), sizes, keyed, stamp
+    )
 
 
 def star_from_dir(spark: SparkSession, data_dir: str, null_safe: bool = False) -> StarSchema:

@@ -212,3 +212,12 @@ def test_page_body_records_keep_unicode(spark):
     df = spark.createDataFrame([(1, 1, 1, 200, body)], "fetch_id long, run_id long, page int, http_status int, body string")
     rec = decode_pages(df).records.first().record
     assert "인천 Brauerei Müller" in rec
+
+
+def test_wide_view_from_keys_equals_join_by_key(edge_star, edge_raw):
+    from starbrew.plans.star import denormalize
+
+    for star in (edge_star, model_star(edge_raw, null_safe=True)):
+        joined = denormalize(star.fact, star.dim_type, star.dim_geo)
+        assert joined.columns == star.wide().columns
+        assert sorted(map(repr, joined.collect())) == sorted(map(repr, star.wide().collect()))
