@@ -15,7 +15,8 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from starbrew.plans.layout import FACT_TABLE, GEO_TABLE, STAGING_TABLE, STAR_TABLES, TYPE_TABLE, read_table
-from starbrew.plans.star import model_star
+from starbrew.plans.staging import STAGE_RECORDS_SQL
+from starbrew.plans.star import BUILD_ENTITY_TABLE_SQL, model_star, star_ctes
 from starbrew.session import new_work_folder
 from starbrew.sources.export import export_tables, read_csv, write_csv, write_parquet
 from starbrew.sources.tables import TableStore
@@ -132,3 +133,34 @@ def end_to_end_refresh(
         store.append(batch, raw_table)
     build_star_schema(store.table(raw_table), store)
     return export_tables(store, f"{work_folder}/export", default=STAR_TABLES)
+
+
+# Reference SQL (DuckDB dialect) over a view named raw_breweries.
+BUILD_STAR_SCHEMA_SQL = BUILD_ENTITY_TABLE_SQL
+
+TABLE_SUMMARY_SQL = f"""WITH {star_ctes()}
+SELECT 'stg_breweries' AS table_name, CAST(count(*) AS BIGINT) AS cnt FROM staged
+UNION ALL SELECT 'dim_type', CAST(count(*) AS BIGINT) FROM dim_type
+UNION ALL SELECT 'dim_geo', CAST(count(*) AS BIGINT) FROM dim_geo
+UNION ALL SELECT 'dim_brewery', CAST(count(*) AS BIGINT) FROM dim_brewery"""
+
+
+def _manifest_sql(suffix: str) -> str:
+    return f"""WITH {star_ctes()}
+SELECT 'dim_brewery' AS table_name, 'dim_brewery{suffix}' AS file_name, CAST(count(*) AS BIGINT) AS rows FROM dim_brewery
+UNION ALL SELECT 'dim_geo', 'dim_geo{suffix}', CAST(count(*) AS BIGINT) FROM dim_geo
+UNION ALL SELECT 'dim_type', 'dim_type{suffix}', CAST(count(*) AS BIGINT) FROM dim_type"""
+
+
+EXPORT_TABLES_SQL = _manifest_sql(".csv")
+PARQUET_EXPORT_SQL = _manifest_sql(".parquet")
+
+# The fact read back from CSV: an empty string and NULL are the same empty field.
+CSV_EXPORT_SQL = f"""WITH {star_ctes()}
+SELECT nullif(brewery_id, '') AS brewery_id, nullif(name, '') AS name, type_id, geo_id,
+       nullif(postal_code, '') AS postal_code, latitude, longitude, nullif(address_1, '') AS address_1,
+       nullif(address_2, '') AS address_2, nullif(address_3, '') AS address_3, nullif(phone, '') AS phone,
+       nullif(website_url, '') AS website_url, nullif(ingested_at_utc, '') AS ingested_at_utc
+FROM dim_brewery"""
+
+CREATE_LOAD_SQL = STAGE_RECORDS_SQL

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starbrew.plans.layout import STAGING_COLUMNS, read_table
 from starbrew.plans.staging import stage_records
-from starbrew.plans.star import current_rows
+from starbrew.plans.star import CURRENT_ROWS_CTES, current_rows
 from starbrew.sources.tables import TableStore
 
 KEY = "brewery_id"
@@ -72,3 +72,25 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_registry_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(_current(spark, data_dir), read_table(spark, data_dir, "brewery_registry"))
+
+
+# Reference SQL (DuckDB dialect) over views raw_breweries and brewery_registry.
+_COMPARED = [c for c in STAGING_COLUMNS if c not in (KEY, STAMP)]
+REGISTRY_RECONCILE_SQL = f"""WITH {CURRENT_ROWS_CTES},
+paired AS (
+  SELECT coalesce(s.brewery_id, t.brewery_id) AS brewery_id, s.brewery_id IS NOT NULL AS in_src,
+         t.brewery_id IS NOT NULL AS in_tgt,
+         list_filter([{", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM t.{c} THEN '{c}' END" for c in _COMPARED)}], lambda x: x IS NOT NULL) AS diff
+  FROM current_rows s FULL OUTER JOIN brewery_registry t ON s.brewery_id = t.brewery_id
+)
+SELECT brewery_id,
+       CASE WHEN NOT in_tgt THEN 'new' WHEN NOT in_src THEN 'missing' WHEN len(diff) > 0 THEN 'changed' ELSE 'same' END AS status,
+       CASE WHEN in_src AND in_tgt AND len(diff) > 0 THEN diff ELSE []::VARCHAR[] END AS changed_columns
+FROM paired"""
+
+UPSERT_CURRENT_SQL = f"""WITH {CURRENT_ROWS_CTES}
+SELECT s.* FROM current_rows s LEFT JOIN brewery_registry t ON s.brewery_id = t.brewery_id
+WHERE t.brewery_id IS NULL OR s.ingested_at_utc >= t.ingested_at_utc
+UNION ALL
+SELECT t.* FROM brewery_registry t LEFT JOIN current_rows s ON s.brewery_id = t.brewery_id
+WHERE s.brewery_id IS NULL OR s.ingested_at_utc < t.ingested_at_utc"""
