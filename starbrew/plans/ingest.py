@@ -3,8 +3,8 @@
 Order of work, as in the source pipeline: the records of each successful run are written
 as a snapshot before anything is flattened; flattening then reads the snapshot back, so
 recomputing a later step never needs the responses again. A run that failed writes
-nothing. Restarts are safe: every run's snapshot and raw rows are written to folders of
-their own and overwritten whole, and a progress table records the runs committed.
+nothing. Restarts are safe: every start writes new attempt folders only, and a commit log
+names the attempt that counts for each run.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from starbrew.functions.time import utc_compact_stamp, utc_iso_seconds
 from starbrew.operators.sizing import broadcast_if_small
 from starbrew.plans.layout import KNOWN_RECORD_KEYS, read_table
 from starbrew.session import materialize, new_work_folder, session_time_zone
+from starbrew.sources.commits import commit, committed, data_path, new_attempt, write_attempt
 from starbrew.sources.pages import (
     decode_pages,
     page_drift_duplicates,
@@ -114,59 +115,63 @@ def ingest_raw(
 ) -> IngestResult:
     """Run the extract job over stored pages, writing under ``out_folder``.
 
-    ``out_folder/snapshots`` receives one JSON Lines folder per successful run and
-    ``out_folder/raw`` the flattened rows, one ``run_id=`` folder per run. ``replace``
-    (the default) starts the raw table afresh; ``append`` keeps runs already there.
-    Restarts are exact: ``out_folder/progress`` lists the runs whose snapshot and rows
-    are committed, those runs are skipped, and a run cut short is rewritten whole,
-    never appended twice. ``after_step`` is called with the name of each finished step.
+    Each start is an attempt that writes only new folders: the JSON Lines snapshots of
+    the runs still pending (``snapshots/data/attempt=<id>/snapshot_name=<name>``), then
+    their raw rows (``raw/data/attempt=<id>/run_id=<run>``), and finally one commit row
+    per run. Readers see committed runs only, so a stop after any step leaves nothing
+    half-visible, and a restart skips committed runs and redoes the others in a new
+    attempt; nothing is ever overwritten or deleted. ``replace`` (the default) returns
+    the raw table of this job's runs; ``append`` also keeps runs committed earlier into
+    the same folder. ``after_step`` is called with the name of each finished step.
     """
     spark = pages.sparkSession
     step = after_step or (lambda name: None)
-    snapshots, raw_folder, progress = f"{out_folder}/snapshots", f"{out_folder}/raw", f"{out_folder}/progress"
-    done = _committed_runs(spark, progress)
-    if done is not None:
-        # One row per run on each side: finding the pending runs is a small job.
-        ok = reassemble_runs(pages).runs.where("succeeded").select("run_id")
-        if not ok.join(done, "run_id", "left_anti").limit(1).collect():
-            return _result(spark, pages, raw_folder, snapshots)
-    lines = snapshot_lines_of(pages)
-    if done is not None:
-        lines = lines.join(done, "run_id", "left_anti")
-    # Written once to the shared folder: the snapshot and the flattening both read it.
-    lines, _ = materialize(lines, "snapshot-lines")
-    write_snapshots(lines.select("snapshot_name", "line_no", "line"), snapshots)
-    step("snapshots")
-    written = lines
-    rows = raw_rows(written.select("line", "ingested_at_utc", "run_id"), source, keep=["run_id"])
-    fresh = mode == "replace" and done is None
-    writer = rows.write.partitionBy("run_id")
-    if fresh:
-        writer.mode("overwrite").parquet(raw_folder)
-    else:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(raw_folder)
-    step("raw")
-    written.select("run_id", "snapshot_name").distinct().write.mode("append").parquet(progress)
-    step("progress")
-    return _result(spark, pages, raw_folder, snapshots)
-
-
-def _result(spark: SparkSession, pages: DataFrame, raw_folder: str, snapshots: str) -> IngestResult:
+    snapshots, raw_folder = f"{out_folder}/snapshots", f"{out_folder}/raw"
+    done = committed(spark, raw_folder, "run_id bigint, snapshot_name string")
+    succeeded = reassemble_runs(pages).runs.where("succeeded").select("run_id")
+    pending = succeeded.join(done.select("run_id"), "run_id", "left_anti") if done is not None else succeeded
+    if done is None or pending.limit(1).collect():
+        attempt = new_attempt()
+        lines = snapshot_lines_of(pages).join(pending, "run_id", "left_semi")
+        # Written once to the shared folder: the snapshot and the flattening both read it.
+        lines, _ = materialize(lines, "snapshot-lines")
+        write_snapshots(lines.select("snapshot_name", "line_no", "line"), data_path(snapshots, attempt))
+        step("snapshots")
+        rows = raw_rows(lines.select("line", "ingested_at_utc", "run_id"), source, keep=["run_id"])
+        write_attempt(rows, raw_folder, attempt, partition_by=["run_id"])
+        step("raw")
+        units = lines.select("run_id", "snapshot_name").distinct()
+        commit(units, raw_folder, attempt)
+        commit(units, snapshots, attempt)
+        step("commit")
+    return _result(spark, pages, raw_folder, snapshots, succeeded if mode == "replace" else None)
+
+
+def _result(
+    spark: SparkSession, pages: DataFrame, raw_folder: str, snapshots: str, runs: DataFrame | None
+) -> IngestResult:
+    log = committed(spark, raw_folder, "run_id bigint, snapshot_name string")
+    first = log.groupBy("run_id").agg(F.min("attempt").alias("attempt"))
     # Runs may carry different extra keys: merge their schemas on reading.
-    raw = spark.read.option("mergeSchema", "true").parquet(raw_folder)
-    columns = raw_layout([c for c in raw.columns if c != "run_id"])
-    return IngestResult(raw.select(*columns), read_snapshots(spark, snapshots), _failed(pages))
+    raw = spark.read.option("mergeSchema", "true").parquet(f"{raw_folder}/data")
+    raw = raw.join(first, ["run_id", "attempt"], "left_semi")
+    if runs is not None:
+        raw = raw.join(runs, "run_id", "left_semi")
+    columns = raw_layout([c for c in raw.columns if c not in ("run_id", "attempt")])
+    return IngestResult(raw.select(*columns), committed_snapshots(spark, snapshots), _failed(pages))
 
 
-def _failed(pages: DataFrame) -> DataFrame:
-    return paginated_scan(pages)[1]
+def committed_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
+    """``(snapshot_name, line_no, line)`` of the committed snapshot folders."""
+    log = committed(spark, snapshots, "run_id bigint, snapshot_name string")
+    if log is None:
+        return spark.createDataFrame([], "snapshot_name string, line_no bigint, line string")
+    first = log.groupBy("snapshot_name").agg(F.min("attempt").alias("attempt"))
+    return read_snapshots(spark, f"{snapshots}/data", only=first)
 
 
-def _committed_runs(spark: SparkSession, progress: str) -> DataFrame | None:
-    try:
-        return spark.read.schema("run_id bigint, snapshot_name string").parquet(progress).select("run_id").distinct()
-    except Exception:
-        return None
+def _failed(pages: DataFrame) -> DataFrame:
+    return paginated_scan(pages)[1]
 
 
 def run_decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:

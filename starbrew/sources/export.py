@@ -35,9 +35,12 @@ class NameCollisionError(ValueError):
 
 
 def write_csv(df: DataFrame, path: str) -> int:
-    """Overwrite ``path`` with ``df`` as CSV; returns the rows written."""
+    """Write ``df`` as CSV to the new folder ``path``; returns the rows written.
+
+    An existing ``path`` is never replaced: exports go to a fresh folder per run.
+    """
     seen = Observation("csv")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return int(seen.get["rows"])
 
 
@@ -48,7 +51,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def write_parquet(df: DataFrame, path: str) -> int:
     seen = Observation("parquet")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     return int(seen.get["rows"])
 
 

@@ -1,10 +1,10 @@
 """Streaming extract: API responses as they arrive, each run emitted once it is settled.
 
-Every micro-batch stores its responses (replacing itself on a rerun), then re-decides
-only the runs it touched, with the same reassembly the batch job uses. A run whose
-outcome is settled as a success (an empty page reached with all earlier pages good, or
-its page cap reached) has its records written into its own ``run_id=`` folder, replacing
-any earlier attempt, and is listed as emitted; failed or unfinished runs emit nothing.
+Every micro-batch stores its responses, then re-decides only the runs it touched, with
+the same reassembly the batch job uses. A run whose outcome is settled as a success (an
+empty page reached with all earlier pages good, or its page cap reached) has its records
+written and is listed as emitted in the same micro-batch; failed or unfinished runs emit
+nothing. Each output is committed per micro-batch, so a replayed batch adds nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from starbrew.sources.pages import _elements, reassemble_runs
 from starbrew.streaming.landing import API_PAGE_SCHEMA, landed, read_batches, run_available, write_batch
 
 
+RECORD_SCHEMA = "run_id bigint, page int, position int, record string"
+
+
 def page_stream(spark: SparkSession, landing: str, out_folder: str, files_per_batch: int = 1) -> DataFrame:
     """Run the streaming extract over landed response files; returns records emitted so far."""
     responses, records, emitted = f"{out_folder}/responses", f"{out_folder}/records", f"{out_folder}/emitted"
@@ -29,13 +32,8 @@ def page_stream(spark: SparkSession, landing: str, out_folder: str, files_per_ba
         settled = runs.runs.where("succeeded").select("run_id").join(done, "run_id", "left_anti")
         read = runs.read_pages().join(settled, "run_id", "left_semi")
         out = read.select("run_id", "page", F.posexplode(_elements(F.col("body"))).alias("position", "record"))
-        out.select("run_id", "page", F.col("position").cast("int"), "record").write.partitionBy("run_id").mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").parquet(records)
+        write_batch(out.select("run_id", "page", F.col("position").cast("int"), "record"), records, batch_id)
         write_batch(settled, emitted, batch_id)
 
     run_available(landed(spark, landing, API_PAGE_SCHEMA, files_per_batch), f"{out_folder}/_checkpoint", handle)
-    try:
-        return spark.read.parquet(records).select("run_id", "page", "position", "record")
-    except Exception:
-        return spark.createDataFrame([], "run_id bigint, page int, position int, record string")
+    return read_batches(spark, records, RECORD_SCHEMA)

@@ -187,7 +187,7 @@ def test_ingest_raw(spark, scale):
     assert sorted(_raw_tuples(df), key=repr) == sorted(_expected_raw(data), key=repr)
 
 
-@pytest.mark.parametrize("stop_after", ["snapshots", "raw", "progress"])
+@pytest.mark.parametrize("stop_after", ["snapshots", "raw", "commit"])
 def test_resume_after_stop_gives_uninterrupted_rows(spark, scratch_dir, stop_after):
     data = sf_dir("sf0.001")
     pages = spark.read.parquet(f"{data}/api_pages.parquet")
