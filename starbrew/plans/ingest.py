@@ -134,8 +134,10 @@ def ingest_raw(
         attempt = new_attempt()
         lines = snapshot_lines_of(pages).join(pending, "run_id", "left_semi")
         # Written once to the shared folder: the snapshot and the flattening both read it.
-        lines, _ = materialize(lines, "snapshot-lines")
-        write_snapshots(lines.select("snapshot_name", "line_no", "line"), data_path(snapshots, attempt))
+        lines, seen = materialize(lines, "snapshot-lines", [F.count(F.lit(1)).alias("lines")])
+        write_snapshots(
+            lines.select("snapshot_name", "line_no", "line"), data_path(snapshots, attempt), line_count=seen["lines"]
+        )
         step("snapshots")
         rows = raw_rows(lines.select("line", "ingested_at_utc", "run_id"), source, keep=["run_id"])
         write_attempt(rows, raw_folder, attempt, partition_by=["run_id"])
@@ -203,8 +205,8 @@ def run_record_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_jsonl_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "api_pages")
     folder = new_work_folder(spark, "jsonl-snapshot")
-    lines = snapshot_lines_of(pages)
-    write_snapshots(lines.select("snapshot_name", "line_no", "line"), folder)
+    lines, seen = materialize(snapshot_lines_of(pages), "snapshot-lines", [F.count(F.lit(1)).alias("lines")])
+    write_snapshots(lines.select("snapshot_name", "line_no", "line"), folder, line_count=seen["lines"])
     names = run_stamps(pages).select("run_id", "snapshot_name")
     back = read_snapshots(spark, folder).join(names, "snapshot_name")
     return back.select("run_id", "snapshot_name", "line_no", "line")
