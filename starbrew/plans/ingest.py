@@ -14,10 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starbrew.functions.time import utc_compact_stamp, utc_iso_seconds
-from starbrew.operators.sizing import broadcast_if_small
 from starbrew.plans.layout import KNOWN_RECORD_KEYS, read_table
 from starbrew.session import materialize, new_work_folder, session_time_zone
 from starbrew.sources.commits import commit, committed, data_path, new_attempt, write_attempt
@@ -225,11 +223,6 @@ def run_resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_raw(pages, folder).raw
 
 
-RAW_TABLE_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in KNOWN_RECORD_KEYS + STAMP_COLUMNS]
-    + [T.StructField("tags", T.ArrayType(T.StringType())), T.StructField("social_handle", T.StringType())]
-)
-
 
 def run_ingest_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_snapshot_lines(read_table(spark, data_dir, "snapshot_lines"))[0]

@@ -76,13 +76,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         reader = reader.schema(DECLARED_SCHEMAS[name])
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
-
-def with_columns_of(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``schema``'s columns in order, adding absent ones as typed NULLs."""
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f"`{f.name}`").cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )

@@ -18,7 +18,7 @@ from starbrew.plans.layout import FACT_TABLE, GEO_TABLE, STAGING_TABLE, STAR_TAB
 from starbrew.plans.staging import STAGE_RECORDS_SQL
 from starbrew.plans.star import BUILD_ENTITY_TABLE_SQL, model_star, star_ctes
 from starbrew.session import new_work_folder
-from starbrew.sources.export import export_tables, read_csv, write_csv, write_parquet
+from starbrew.sources.export import export_tables, read_csv, write_csv
 from starbrew.sources.tables import TableStore
 
 MODEL_TABLES = [STAGING_TABLE, TYPE_TABLE, GEO_TABLE, FACT_TABLE]
