@@ -126,6 +126,49 @@ def batch_changes(staged: DataFrame) -> DataFrame:
     return out.select("ingested_at_utc", "brewery_id", "change")
 
 
+def conflicting_latest_rows(staged: DataFrame) -> DataFrame:
+    """Ids whose latest batch holds different rows, with the columns that differ.
+
+    The drill-down behind a failed current-rows build. Per (id, batch): the number of
+    distinct rows and, per column, whether its smallest and largest value differ (NULL
+    counts as a value); then per id only its latest batch is kept. Aggregations only, so
+    a key holding many rows is folded map-side.
+    """
+    compared = [c for c in STAGING_COLUMNS if c not in ("brewery_id", "ingested_at_utc")]
+    valid = staged.where(F.trim("brewery_id") != "")
+    per_batch = valid.groupBy("brewery_id", "ingested_at_utc").agg(
+        F.count_distinct(F.struct(*compared)).alias("variants"),
+        *[(F.min(F.struct(c)) != F.max(F.struct(c))).alias(f"d_{c}") for c in compared],
+    )
+    differing = F.array_compact(F.array(*[F.when(F.col(f"d_{c}"), F.lit(c)) for c in compared]))
+    latest = per_batch.groupBy("brewery_id").agg(
+        F.max_by(F.struct("ingested_at_utc", "variants", differing.alias("cols")), F.col("ingested_at_utc")).alias("l")
+    )
+    return latest.where(F.col("l.variants") > 1).select(
+        "brewery_id",
+        F.col("l.ingested_at_utc").alias("ingested_at_utc"),
+        F.col("l.variants").alias("variants"),
+        F.col("l.cols").alias("differing_columns"),
+    )
+
+
+def coordinate_outliers(current: DataFrame) -> DataFrame:
+    """Current rows whose parsed coordinates fall outside the valid ranges."""
+    bad_lat = F.coalesce(F.abs("latitude") > 90, F.lit(False))
+    bad_lon = F.coalesce(F.abs("longitude") > 180, F.lit(False))
+    return current.where(bad_lat | bad_lon).select(
+        "brewery_id", "latitude", "longitude", bad_lat.alias("bad_latitude"), bad_lon.alias("bad_longitude")
+    )
+
+
+def run_conflicting_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conflicting_latest_rows(stage_records(read_table(spark, data_dir, "raw_breweries")))
+
+
+def run_coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coordinate_outliers(_current(spark, data_dir))
+
+
 def run_row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_count_report(star_from_dir(spark, data_dir))
 
@@ -271,3 +314,20 @@ SELECT b.ingested_at_utc, p.brewery_id,
        CASE WHEN later AND NOT earlier THEN 'added' WHEN earlier AND NOT later THEN 'removed' ELSE 'changed' END AS change
 FROM per_member p JOIN batches b ON b.seq = p.seq
 WHERE p.seq > 1 AND (NOT later OR NOT earlier OR differs)"""
+
+_COMPARED = [c for c in STAGING_COLUMNS if c not in ("brewery_id", "ingested_at_utc")]
+CONFLICTING_LATEST_ROWS_SQL = f"""WITH staged AS ({STAGE_RECORDS_SQL}),
+valid AS (SELECT * FROM staged WHERE trim(brewery_id, ' ') <> ''),
+latest AS (SELECT brewery_id, max(ingested_at_utc) AS ingested_at_utc FROM valid GROUP BY brewery_id),
+rows AS (SELECT DISTINCT v.* FROM valid v JOIN latest l USING (brewery_id, ingested_at_utc)),
+per_id AS (
+  SELECT brewery_id, ingested_at_utc, CAST(count(*) AS BIGINT) AS variants,
+         list_filter([{", ".join(f"CASE WHEN count(DISTINCT struct_pack(v := {c})) > 1 THEN '{c}' END" for c in _COMPARED)}], lambda x: x IS NOT NULL) AS differing_columns
+  FROM rows GROUP BY brewery_id, ingested_at_utc
+)
+SELECT * FROM per_id WHERE variants > 1"""
+
+COORDINATE_OUTLIERS_SQL = f"""WITH {_W}
+SELECT brewery_id, latitude, longitude, coalesce(abs(latitude) > 90, false) AS bad_latitude,
+       coalesce(abs(longitude) > 180, false) AS bad_longitude
+FROM current_rows WHERE coalesce(abs(latitude) > 90, false) OR coalesce(abs(longitude) > 180, false)"""

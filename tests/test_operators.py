@@ -221,3 +221,21 @@ def test_wide_view_from_keys_equals_join_by_key(edge_star, edge_raw):
         joined = denormalize(star.fact, star.dim_type, star.dim_geo)
         assert joined.columns == star.wide().columns
         assert sorted(map(repr, joined.collect())) == sorted(map(repr, star.wide().collect()))
+
+
+def test_coordinate_outliers_and_conflict_drill_down(spark):
+    from starbrew.plans.audits import conflicting_latest_rows, coordinate_outliers
+
+    rows = spark.createDataFrame(
+        [("a", 91.0, 0.0), ("b", -90.0, 180.0), ("c", None, -180.5), ("d", None, None)],
+        "brewery_id string, latitude double, longitude double",
+    )
+    got = sorted(tuple(r) for r in coordinate_outliers(rows).collect())
+    assert got == [("a", 91.0, 0.0, True, False), ("c", None, -180.5, False, True)]
+    cols = "brewery_id string, name string, brewery_type string, city string, state_province string, country string, postal_code string, latitude double, longitude double, address_1 string, address_2 string, address_3 string, phone string, website_url string, ingested_at_utc string"
+    base = ["micro", "X", None, "US", None, 1.0, None, None, None, None, None, None]
+    staged = spark.createDataFrame(
+        [("a", "n1", *base, "2"), ("a", "n2", *base, "2"), ("a", "n3", *base, "1"), ("b", "m", *base, "1"), ("b", "m", *base, "1")],
+        cols,
+    )
+    assert [tuple(r) for r in conflicting_latest_rows(staged).collect()] == [("a", "2", 2, ["name"])]
