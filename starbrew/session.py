@@ -46,7 +46,7 @@ def materialize(
     path = new_work_folder(spark, purpose)
     observation = None
     if metrics:
-        observation = Observation(purpose)
+        observation = Observation(f"{purpose}-{uuid.uuid4().hex}")
         df = df.observe(observation, *metrics)
     df.write.mode("errorifexists").parquet(path)
     back = spark.read.schema(df.schema).parquet(path)

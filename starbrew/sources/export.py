@@ -8,6 +8,8 @@ comma, quote, CR or LF quoted with inner quotes doubled, other fields untouched,
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +41,7 @@ def write_csv(df: DataFrame, path: str) -> int:
 
     An existing ``path`` is never replaced: exports go to a fresh folder per run.
     """
-    seen = Observation("csv")
+    seen = Observation(f"csv-{uuid.uuid4().hex}")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return int(seen.get["rows"])
 
@@ -50,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str) -> int:
-    seen = Observation("parquet")
+    seen = Observation(f"parquet-{uuid.uuid4().hex}")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     return int(seen.get["rows"])
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,9 +58,7 @@ class TableStore:
 
     def _write_version(self, df: DataFrame, name: str) -> tuple[str, int]:
         folder = self._new_folder(name)
-        from pyspark.sql import Observation
-
-        seen = Observation(f"write-{name}")
+        seen = Observation(f"write-{name}-{uuid.uuid4().hex}")
         df.observe(seen, *size_metrics(df.schema)).write.mode("errorifexists").parquet(folder)
         return folder, int(seen.get["rows"])
 
@@ -113,9 +111,7 @@ class TableStore:
                 for f in target.fields
             ]
         )
-        from pyspark.sql import Observation
-
-        seen = Observation(f"append-{name}")
+        seen = Observation(f"append-{name}-{uuid.uuid4().hex}")
         aligned.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").insertInto(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
         return int(seen.get["rows"])
@@ -167,14 +163,18 @@ class TableStore:
                 texts.append(self.spark.read.text(p, wholetext=True).first()[0])
             except Exception as e:
                 raise FileNotFoundError(f"SQL script not found: {p}") from e
+        previous = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.database)
         done = []
-        for i, (path, text) in enumerate(zip(paths, texts), start=1):
-            try:
-                self.spark.sql(f"BEGIN\n{text}\nEND").collect()
-            except Exception as e:
-                raise RuntimeError(f"SQL script {path} failed: {e}") from e
-            done.append((i, path, "done"))
+        try:
+            for i, (path, text) in enumerate(zip(paths, texts), start=1):
+                try:
+                    self.spark.sql(f"BEGIN\n{text}\nEND").collect()
+                except Exception as e:
+                    raise RuntimeError(f"SQL script {path} failed: {e}") from e
+                done.append((i, path, "done"))
+        finally:
+            self.spark.catalog.setCurrentDatabase(previous)
         return self.spark.createDataFrame(done, "step int, file string, status string")
 
 

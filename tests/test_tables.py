@@ -61,8 +61,10 @@ def test_sql_files_checked_before_running(spark, store, scratch_dir):
     with pytest.raises(FileNotFoundError):
         store.run_sql_files([first, f"{scratch_dir}/missing.sql"])
     assert not store.exists("made_by_script")
+    before = spark.catalog.currentDatabase()
     store.run_sql_files([first])
     assert store.exists("made_by_script")
+    assert spark.catalog.currentDatabase() == before
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):
