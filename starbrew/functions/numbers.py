@@ -1,8 +1,8 @@
 """Parsing of coordinate texts into doubles.
 
-Two policies exist. The lenient one reproduces how an embedded SQL engine casts text to
-a real number: it reads the longest leading decimal number after white space and gives
-0.0 when there is none. The strict one accepts only texts that are wholly a number.
+Two policies exist. The lenient one casts text to a number the forgiving way many SQL
+engines do: it reads the longest leading decimal number after white space and gives 0.0
+when there is none. The strict one accepts only texts that are wholly a number.
 """
 
 from __future__ import annotations

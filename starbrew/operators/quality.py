@@ -61,8 +61,8 @@ def assert_unique(
 def missing_keys(df: DataFrame, key_cols: dict[str, str]) -> DataFrame:
     """One row counting NULLs per key column; NULL counts over an empty input.
 
-    ``key_cols`` maps output names to key columns. ``sum`` of 0/1 flags keeps the
-    reference behaviour of NULL on empty input, unlike ``count_if``.
+    ``key_cols`` maps output names to key columns. A ``sum`` of 0/1 flags gives NULL
+    over an empty input (nothing was checked), where ``count_if`` would give 0.
     """
     return df.agg(
         *[F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).cast("long").alias(name) for name, c in key_cols.items()]

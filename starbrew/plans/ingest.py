@@ -1,6 +1,6 @@
 """Extract job: stored API pages to JSON Lines snapshots and a flattened, stamped raw table.
 
-Order of work, as in the source pipeline: the records of each successful run are written
+Order of work: the records of each successful run are written
 as a snapshot before anything is flattened; flattening then reads the snapshot back, so
 recomputing a later step never needs the responses again. A run that failed writes
 nothing. Restarts are safe: every start writes new attempt folders only, and a commit log
