@@ -126,3 +126,15 @@ def test_upsert_and_reconcile(spark):
         "new": ("new", []), "upd": ("changed", ["name"]), "old": ("changed", ["name"]),
         "gone": ("missing", []), "same": ("same", []),
     }
+
+
+def test_parquet_export_round_trip_keeps_blanks_and_nulls(spark, store, scratch_dir):
+    rows = [("a", "", None, 1.5), ("b", None, "x", None)]
+    df = spark.createDataFrame(rows, "k string, e string, n string, d double")
+    store.create(df, "dim_geo")
+    out = f"{scratch_dir}/pq-{uuid.uuid4().hex}"
+    manifest = export_tables(store, out, names=["dim_geo"], fmt="parquet")
+    assert [tuple(r) for r in manifest.collect()] == [("dim_geo", "dim_geo.parquet", 2)]
+    back = spark.read.parquet(f"{out}/dim_geo.parquet")
+    assert back.schema == df.schema
+    assert sorted(map(tuple, back.collect())) == rows
