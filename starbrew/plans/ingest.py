@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starbrew.functions.time import utc_compact_stamp, utc_iso_seconds
 from starbrew.plans.layout import KNOWN_RECORD_KEYS, read_table
@@ -144,16 +145,28 @@ def ingest_raw(
         commit(units, raw_folder, attempt)
         commit(units, snapshots, attempt)
         step("commit")
+        if done is None:
+            # This attempt wrote every run: its own layout is the table's layout.
+            written = T.StructType(rows.schema.fields + [T.StructField("attempt", T.StringType())])
+            return _result(spark, pages, raw_folder, snapshots, succeeded if mode == "replace" else None, written)
     return _result(spark, pages, raw_folder, snapshots, succeeded if mode == "replace" else None)
 
 
 def _result(
-    spark: SparkSession, pages: DataFrame, raw_folder: str, snapshots: str, runs: DataFrame | None
+    spark: SparkSession,
+    pages: DataFrame,
+    raw_folder: str,
+    snapshots: str,
+    runs: DataFrame | None,
+    schema: T.StructType | None = None,
 ) -> IngestResult:
     log = committed(spark, raw_folder, "run_id bigint, snapshot_name string")
     first = log.groupBy("run_id").agg(F.min("attempt").alias("attempt"))
-    # Runs may carry different extra keys: merge their schemas on reading.
-    raw = spark.read.option("mergeSchema", "true").parquet(f"{raw_folder}/data")
+    if schema is not None:
+        raw = spark.read.schema(schema).parquet(f"{raw_folder}/data")
+    else:
+        # Attempts may carry different extra keys: merge their schemas on reading.
+        raw = spark.read.option("mergeSchema", "true").parquet(f"{raw_folder}/data")
     raw = raw.join(first, ["run_id", "attempt"], "left_semi")
     if runs is not None:
         raw = raw.join(runs, "run_id", "left_semi")
