@@ -141,14 +141,13 @@ def ingest_raw(
         rows = raw_rows(lines.select("line", "ingested_at_utc", "run_id"), source, keep=["run_id"])
         write_attempt(rows, raw_folder, attempt, partition_by=["run_id"])
         step("raw")
-        units = lines.select("run_id", "snapshot_name").distinct()
-        commit(units, raw_folder, attempt)
-        commit(units, snapshots, attempt)
+        # One commit covers both outputs of a run: its snapshot and its raw rows.
+        commit(lines.select("run_id", "snapshot_name").distinct(), raw_folder, attempt)
         step("commit")
         if done is None:
             # This attempt wrote every run: its own layout is the table's layout.
             written = T.StructType(rows.schema.fields + [T.StructField("attempt", T.StringType())])
-            return _result(spark, pages, raw_folder, snapshots, succeeded if mode == "replace" else None, written)
+            return _result(spark, pages, raw_folder, snapshots, None, written)
     return _result(spark, pages, raw_folder, snapshots, succeeded if mode == "replace" else None)
 
 
@@ -171,12 +170,11 @@ def _result(
     if runs is not None:
         raw = raw.join(runs, "run_id", "left_semi")
     columns = raw_layout([c for c in raw.columns if c not in ("run_id", "attempt")])
-    return IngestResult(raw.select(*columns), committed_snapshots(spark, snapshots), _failed(pages))
+    return IngestResult(raw.select(*columns), committed_snapshots(spark, snapshots, log), _failed(pages))
 
 
-def committed_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
-    """``(snapshot_name, line_no, line)`` of the committed snapshot folders."""
-    log = committed(spark, snapshots, "run_id bigint, snapshot_name string")
+def committed_snapshots(spark: SparkSession, snapshots: str, log: DataFrame | None) -> DataFrame:
+    """``(snapshot_name, line_no, line)`` of the snapshot folders named in the commit ``log``."""
     if log is None:
         return spark.createDataFrame([], "snapshot_name string, line_no bigint, line string")
     first = log.groupBy("snapshot_name").agg(F.min("attempt").alias("attempt"))

@@ -202,8 +202,10 @@ def test_resume_after_stop_gives_uninterrupted_rows(spark, scratch_dir, stop_aft
 
     with pytest.raises(Stop):
         ingest.ingest_raw(pages, folder, after_step=stop)
-    again = ingest.ingest_raw(pages, folder).raw
-    assert sorted(_raw_tuples(again), key=repr) == sorted(_expected_raw(data), key=repr)
+    result = ingest.ingest_raw(pages, folder)
+    assert sorted(_raw_tuples(result.raw), key=repr) == sorted(_expected_raw(data), key=repr)
+    # Only committed snapshots are visible: one line per record, none doubled.
+    assert result.snapshots.count() == len(brute.scan(brute.load(data, "api_pages")))
     # Starting once more after completion changes nothing.
     assert sorted(_raw_tuples(ingest.ingest_raw(pages, folder).raw), key=repr) == sorted(_expected_raw(data), key=repr)
 
