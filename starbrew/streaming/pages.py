@@ -17,6 +17,8 @@ from starbrew.streaming.landing import API_PAGE_SCHEMA, landed, read_batches, ru
 
 
 RECORD_SCHEMA = "run_id bigint, page int, position int, record string"
+STATUS_SCHEMA = "run_id bigint, succeeded boolean, first_bad_page int, last_page int"
+STATUS_COLUMNS = ["succeeded", "first_bad_page", "last_page"]
 
 
 def page_stream(spark: SparkSession, landing: str, out_folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -34,6 +36,18 @@ def page_stream(spark: SparkSession, landing: str, out_folder: str, files_per_ba
         out = read.select("run_id", "page", F.posexplode(_elements(F.col("body"))).alias("position", "record"))
         write_batch(out.select("run_id", "page", F.col("position").cast("int"), "record"), records, batch_id)
         write_batch(settled, emitted, batch_id)
+        verdict = runs.runs.select("run_id", "succeeded", "first_bad_page", "last_page")
+        write_batch(verdict, f"{out_folder}/status", batch_id)
 
     run_available(landed(spark, landing, API_PAGE_SCHEMA, files_per_batch), f"{out_folder}/_checkpoint", handle)
     return read_batches(spark, records, RECORD_SCHEMA)
+
+
+def run_status(spark: SparkSession, out_folder: str) -> DataFrame:
+    """Latest verdict per run seen by the stream; failed runs have their first bad page.
+
+    A run not yet settled shows as not succeeded until its remaining pages arrive.
+    """
+    rows = read_batches(spark, f"{out_folder}/status", STATUS_SCHEMA, keep_batch=True)
+    latest = rows.groupBy("run_id").agg(F.max_by(F.struct(*STATUS_COLUMNS), F.col("batch_id")).alias("s"))
+    return latest.select("run_id", *[F.col(f"s.{c}").alias(c) for c in STATUS_COLUMNS])
