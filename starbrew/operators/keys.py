@@ -1,4 +1,4 @@
-"""Dense, ordered surrogate keys.
+"""Dense, ordered surrogate keys and running totals.
 
 ``row_number()`` over a window with no partition moves every row into one task. That is
 used here only when the caller has proven the input small (``rows_bound``). Otherwise
@@ -10,6 +10,7 @@ is the number of rows in all earlier ranges plus its position.
 Both paths check that the order columns are unique in the same pass (equal keys are
 adjacent after sorting, and always fall into the same range) and return the measured
 size of the result, so callers can decide on a broadcast without another scan.
+:func:`running_total` sums a value over earlier rows of a group the same two ways.
 """
 
 from __future__ import annotations
@@ -106,3 +107,53 @@ def _by_ranges(df: DataFrame, order_cols: list[str], key_col: str, partitions: i
     )
     keyed = stored.select((offset + F.col(_POS) + F.lit(1)).cast("long").alias(key_col), *_cols(df))
     return keyed, size_from(seen), dups
+
+
+def running_total(
+    df: DataFrame,
+    group: list[str],
+    order: list[str],
+    value: str,
+    out_col: str,
+    rows_bound: int | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value`` over the earlier rows of the same group.
+
+    Rows are ordered by ``order`` within each group (ties in an unspecified order). With
+    ``rows_bound`` proven small, a window per group does it. Otherwise the rows are
+    range-partitioned on (group, order) and written once; each range is summed on its
+    own, the sum of all earlier ranges is added (one total per range reaches the driver),
+    and each group's first running value is subtracted again, so no group is ever held
+    by one task however large it is.
+    """
+    if rows_bound is not None and rows_bound <= SINGLE_TASK_ROWS:
+        before = Window.partitionBy(*group).orderBy(*_ordering(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out_col, F.coalesce(F.sum(value).over(before), F.lit(0)).cast("long"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = group + order
+    ranged = df.repartitionByRange(n, *_ordering(keys)).sortWithinPartitions(*_ordering(keys))
+    stored, _ = materialize(ranged.select(F.spark_partition_id().alias(_RANGE), *_cols(df)), "running-total")
+    totals = sorted((r[_RANGE], r["t"] or 0) for r in stored.groupBy(_RANGE).agg(F.sum(value).alias("t")).collect())
+    offsets, running = {}, 0
+    for part, total in totals:
+        offsets[part] = running
+        running += total
+    offset = (
+        F.create_map(*chain.from_iterable((F.lit(p), F.lit(o).cast("long")) for p, o in offsets.items()))[F.col(_RANGE)]
+        if offsets
+        else F.lit(0).cast("long")
+    )
+    # Each range is bounded by the range partitioning, so this window is too.
+    within = Window.partitionBy(_RANGE).orderBy(*_ordering(keys)).rowsBetween(Window.unboundedPreceding, -1)
+    overall = stored.withColumn("__g", offset + F.coalesce(F.sum(value).over(within), F.lit(0)))
+    first = overall.groupBy(*group).agg(F.min_by("__g", F.struct(*[F.col(c) for c in order])).alias("__first"))
+    first = first.select(*[F.col(c).alias(f"__k_{c}") for c in group], "__first")
+    # A NULL group is a group too: match it NULL-safely.
+    cond = F.lit(True)
+    for c in group:
+        cond = cond & overall[c].eqNullSafe(first[f"__k_{c}"])
+    return overall.join(first, cond).select(
+        *[overall[c] for c in df.columns], (F.col("__g") - F.col("__first")).cast("long").alias(out_col)
+    )

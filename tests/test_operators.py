@@ -239,3 +239,19 @@ def test_coordinate_outliers_and_conflict_drill_down(spark):
         cols,
     )
     assert [tuple(r) for r in conflicting_latest_rows(staged).collect()] == [("a", "2", 2, ["name"])]
+
+
+@pytest.mark.parametrize("bound", [None, 10_000])
+def test_running_total_per_group(spark, bound):
+    from starbrew.operators.keys import running_total
+
+    rows = [(g, b, (g * 7 + b) % 5) for g in (1, 2, 3) for b in range(1, 40)] + [(None, 1, 3), (None, 2, 4)]
+    df = spark.createDataFrame(rows, "g int, b int, n int").repartition(3)
+    got = {(r.g, r.b): r.before for r in running_total(df, ["g"], ["b"], "n", "before", rows_bound=bound, partitions=5).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        total = 0
+        for _, b, n in sorted((r for r in rows if r[0] == g), key=lambda r: r[1]):
+            want[(g, b)] = total
+            total += n
+    assert got == want
