@@ -54,7 +54,8 @@ def run_stamps(pages: DataFrame) -> DataFrame:
 def snapshot_lines_of(pages: DataFrame) -> DataFrame:
     """``(run_id, snapshot_name, line_no, line)``: records of successful runs in page order."""
     records, _ = paginated_scan(pages)
-    numbered = line_numbers(records, "run_id", ["page", "position"])
+    # A run reads at most one page per stored response: a bound that costs a row count.
+    numbered = line_numbers(records, "run_id", ["page", "position"], blocks_bound=pages.count())
     stamps = run_stamps(pages)
     return numbered.join(stamps, "run_id").select(
         "run_id", "snapshot_name", "line_no", F.col("record").alias("line"), "ingested_at_utc"
