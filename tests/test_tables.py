@@ -138,3 +138,32 @@ def test_parquet_export_round_trip_keeps_blanks_and_nulls(spark, store, scratch_
     back = spark.read.parquet(f"{out}/dim_geo.parquet")
     assert back.schema == df.schema
     assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_publish_is_all_or_nothing(spark, store):
+    from pyspark.sql import functions as F
+
+    store.create(spark.createDataFrame([(1,)], "a int"), "one")
+    store.create(spark.createDataFrame([(2,)], "a int"), "two")
+    good = spark.createDataFrame([(10,)], "a int")
+    failing = spark.createDataFrame([(20,)], "a int").select(F.raise_error(F.lit("stop")).cast("int").alias("a"))
+    with pytest.raises(Exception, match="stop"):
+        store.publish({"one": good, "two": failing})
+    assert [r.a for r in store.table("one").collect()] == [1]
+    assert [r.a for r in store.table("two").collect()] == [2]
+
+
+def test_failed_model_build_keeps_published_tables(spark, store):
+    from conftest import data_root
+
+    from starbrew.operators.aggregates import ConflictingRowsError
+    from starbrew.plans.publish import build_star_schema
+
+    good = spark.read.parquet(f"{data_root()}/sf0.001/raw_breweries.parquet")
+    build_star_schema(good, store)
+    before = {t: sorted(map(tuple, store.table(t).collect())) for t in ("dim_type", "dim_geo", "dim_brewery")}
+    odd = spark.read.parquet(f"{data_root()}/odd/raw_breweries.parquet")
+    with pytest.raises(ConflictingRowsError):
+        build_star_schema(odd, store)
+    after = {t: sorted(map(tuple, store.table(t).collect())) for t in ("dim_type", "dim_geo", "dim_brewery")}
+    assert after == before
