@@ -8,13 +8,17 @@ from starbrew.operators.aggregates import (
     top_k,
     top_k_per_group,
 )
-from starbrew.operators.keys import dense_key
+from starbrew.operators.keys import dense_key, running_total
+from starbrew.operators.sketches import approx_distinct_by, approx_top_items
 from starbrew.operators.lookup import attach_by_key, lookup_key
 from starbrew.operators.quality import DuplicateKeyError, assert_unique, duplicate_keys, missing_keys, row_counts
 from starbrew.operators.sizing import broadcast_if_small, measure
 
 __all__ = [
     "ConflictingRowsError",
+    "approx_distinct_by",
+    "approx_top_items",
+    "running_total",
     "DuplicateKeyError",
     "assert_unique",
     "attach_by_key",
