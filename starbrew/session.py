@@ -16,6 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        # Set at run time through SparkContext.setCheckpointDir rather than the conf.
         try:
             folder = spark.sparkContext.getCheckpointDir()
         except Exception:
