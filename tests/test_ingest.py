@@ -279,3 +279,18 @@ def test_late_file_report(spark, scale):
         want.append((name, f["run"], f["lines"], f["rec"], f["lines"] - f["rec"], late))
     got = [(r.snapshot_name, r.run_id, r.lines, r.record_lines, r.bad_lines, r.late) for r in ingest.run_late_file_report(spark, data).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_stamps_do_not_depend_on_session_time_zone(spark):
+    data = sf_dir("sf0.001")
+    pages = spark.read.parquet(f"{data}/api_pages.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for tz in ("UTC", "Asia/Seoul", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            seen.append(sorted(tuple(r) for r in ingest.run_stamps(pages).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seen[0] == seen[1] == seen[2]
+    assert all(s.endswith("+00:00") for _, s, _ in seen[0])
