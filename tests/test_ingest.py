@@ -294,3 +294,16 @@ def test_stamps_do_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert seen[0] == seen[1] == seen[2]
     assert all(s.endswith("+00:00") for _, s, _ in seen[0])
+
+
+def test_snapshot_parts_read_back_in_line_order(spark, scratch_dir):
+    from starbrew.sources.snapshots import read_snapshots, write_snapshots
+
+    # Made-up lines: three snapshots of different lengths, cut into several parts each.
+    rows = [(f"directory_2024010{s}_000000.jsonl", n, json.dumps({"id": f"{s}-{n}", "name": "Ü" * (n % 3)}))
+            for s in (1, 2, 3) for n in range(1, 40 * s)]
+    lines = spark.createDataFrame(rows, "snapshot_name string, line_no bigint, line string").repartition(4)
+    folder = f"{scratch_dir}/snapshots-{uuid.uuid4().hex}"
+    write_snapshots(lines, folder, partitions=7)
+    got = sorted((r.snapshot_name, r.line_no, r.line) for r in read_snapshots(spark, folder).collect())
+    assert got == sorted(rows)
