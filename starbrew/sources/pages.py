@@ -205,9 +205,12 @@ def run_page_audit(pages: DataFrame) -> DataFrame:
 
 
 def canonical_json(record: Column) -> Column:
-    """Record text in a form where equal parsed JSON gives equal text (top-level keys sorted)."""
-    entries = F.array_sort(F.map_entries(F.from_json(record, "map<string,string>")))
-    return F.to_json(F.map_from_entries(entries))
+    """Record text in a form where equal parsed JSON gives equal text.
+
+    A variant value keeps object keys sorted at every level, so rendering the parsed
+    record again normalises key order, spacing and escapes throughout.
+    """
+    return F.to_json(F.try_parse_json(record))
 
 
 def page_drift_duplicates(records: DataFrame) -> DataFrame:

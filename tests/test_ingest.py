@@ -307,3 +307,20 @@ def test_snapshot_parts_read_back_in_line_order(spark, scratch_dir):
     write_snapshots(lines, folder, partitions=7)
     got = sorted((r.snapshot_name, r.line_no, r.line) for r in read_snapshots(spark, folder).collect())
     assert got == sorted(rows)
+
+
+def test_drift_duplicates_compare_records_as_parsed_json(spark):
+    from starbrew.sources.pages import page_drift_duplicates
+
+    # Made-up records: "a" repeats with nested keys reordered and spaced differently,
+    # "b" repeats with a changed value, "c" occurs once.
+    rows = [
+        (1, 1, 0, '{"id": "a", "geo": {"lat": 1, "lon": 2}}'),
+        (1, 2, 0, '{"geo":{"lon":2,"lat":1},"id":"a"}'),
+        (1, 1, 1, '{"id": "b", "name": "x"}'),
+        (1, 3, 0, '{"id": "b", "name": "y"}'),
+        (1, 3, 1, '{"id": "c"}'),
+    ]
+    records = spark.createDataFrame(rows, "run_id long, page int, position int, record string")
+    got = sorted((r.id, r.occurrences, list(r.pages), r.identical) for r in page_drift_duplicates(records).collect())
+    assert got == [("a", 2, [1, 2], True), ("b", 2, [1, 3], False)]
