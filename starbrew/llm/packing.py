@@ -1,11 +1,12 @@
 """Packing of tokenised documents into sequences of equal length with little padding.
 
 A document longer than a sequence fills whole sequences; what remains is one shorter piece.
-How the pieces combine is a cutting-stock problem over the histogram of their lengths: a
-linear program chooses how often to use each pattern of lengths, and a knapsack search adds
-patterns for as long as one improves it. Rounded down, the patterns cover nearly all pieces; the
-few left over are fitted largest first. Pieces are then ranked within their length, and the
-rank alone says which sequence and offset a piece gets, so no group is gathered anywhere.
+How the pieces combine is a cutting-stock problem over the histogram of their lengths, rounded up
+to a small step: a linear program chooses how often to use each pattern of lengths, and a knapsack
+search adds patterns for as long as one improves it. Rounded down, the patterns cover nearly all
+pieces; the few left over are fitted largest first. Pieces are then ranked by their length. A rank
+alone says which sequence a piece gets, and the histogram which pieces stand before it there, so
+no group is gathered anywhere.
 
 A null or empty text is a document of one token, its end. Null ids and repeated rows are packed
 like all others. An empty table gives no pieces.
@@ -29,6 +30,8 @@ from starbrew.llm.tokens import encoder
 from starbrew.session import materialize
 
 LENGTH = 1024
+#: Patterns combine lengths rounded up to multiples of this.
+STEP = 8
 #: The linear program stops when its bound is this close, as a share.
 GAP = 0.002
 
@@ -93,31 +96,47 @@ def patterns(lengths: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.nda
 
 @dataclass(frozen=True)
 class Plan:
-    """For each length, the patterns that use it: ranks from `first` on take their places there."""
+    """Patterns of rounded lengths, and which ranks each of them takes.
 
-    first: dict[int, np.ndarray]
-    copies: dict[int, np.ndarray]
-    sequence: dict[int, np.ndarray]
-    offset: dict[int, np.ndarray]
+    Pattern p makes the sequences from `begins[p]` on. For a rounded length k it uses `rows[p, k]`
+    pieces in each, with ranks from `first[p, k]` on. `ends` counts the pieces up to each length.
+    """
 
-    def place(self, length: int, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first = self.first[length]
-        at = np.searchsorted(first, rank, "right") - 1
-        nth, copy = np.divmod(rank - first[at], self.copies[length][at])
-        return self.sequence[length][at] + nth, self.offset[length][at] + copy * length
+    lengths: np.ndarray
+    ends: np.ndarray
+    group: np.ndarray  # rounded length of each length
+    rows: np.ndarray
+    begins: np.ndarray
+    first: np.ndarray
+
+    def place(self, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sequence and offset of the pieces with these ranks, counted over all pieces from the shortest."""
+        sequence, offset = np.zeros(len(rank), np.int64), np.zeros(len(rank), np.int64)
+        group = self.group[np.searchsorted(self.ends, rank, "right")]
+        for k in np.unique(group).tolist():
+            using = np.flatnonzero(self.rows[:, k])
+            own = np.flatnonzero(group == k)
+            p = using[np.searchsorted(self.first[using, k], rank[own], "right") - 1]
+            nth, copy = np.divmod(rank[own] - self.first[p, k], self.rows[p, k])
+            sequence[own] = self.begins[p] + nth
+            # Before it stand all pieces of smaller groups and earlier ones of its own.
+            for other in range(k + 1):
+                before = copy if other == k else self.rows[p, other]
+                for c in range(int(before.max(initial=0))):
+                    some = before > c
+                    there = self.first[p[some], other] + nth[some] * self.rows[p[some], other] + c
+                    offset[own[some]] += self.lengths[np.searchsorted(self.ends, there, "right")]
+        return sequence, offset
 
 
 def plan(lengths: np.ndarray, counts: np.ndarray, size: int) -> Plan:
-    rows, times = patterns(lengths, counts, size)
-    begins = np.cumsum(times) - times
-    offsets = np.cumsum(rows * lengths, axis=1) - rows * lengths
-    found: tuple[dict, dict, dict, dict] = ({}, {}, {}, {})
-    for k, length in enumerate(lengths.tolist()):
-        own = np.flatnonzero(rows[:, k])
-        places = rows[own, k] * times[own]
-        for into, values in zip(found, (np.cumsum(places) - places, rows[own, k], begins[own], offsets[own, k])):
-            into[length] = values
-    return Plan(*found)
+    """The plan for so many pieces of each length; lengths are in order."""
+    step = STEP if size % STEP == 0 else 1
+    rounded, group = np.unique(-(-lengths // step), return_inverse=True)
+    total = np.bincount(group, counts).astype(np.int64)
+    rows, times = patterns(rounded, total, size // step)
+    used = rows * times[:, None]
+    return Plan(lengths, np.cumsum(counts), group, rows, np.cumsum(times) - times, np.cumsum(used, 0) - used + np.cumsum(total) - total)
 
 
 def pieces(docs: DataFrame, tokenizer: str, size: int, end: int) -> DataFrame:
@@ -159,14 +178,13 @@ def pack(docs: DataFrame, tokenizer: str, size: int = LENGTH, end: int = 0) -> D
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets, _ = materialize(parts.withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))), "piece-ranks")
     histogram = sorted(map(tuple, offsets.groupBy("length").agg(F.sum("count")).collect()))
-    places = plan(*(np.array(x, np.int64) for x in zip(*histogram)), size) if histogram else None
+    lengths, counts = np.array(histogram, np.int64).reshape(-1, 2).T
+    places, shorter = plan(lengths, counts, size) if histogram else None, np.zeros(size + 1, np.int64)
+    shorter[lengths] = np.cumsum(counts) - counts
 
     @F.pandas_udf("sequence_id long, offset long")
     def placed(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        sequence, offset = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64)
-        for value in length.unique().tolist():
-            own = (length == value).to_numpy()
-            sequence[own], offset[own] = places.place(value, rank[own].to_numpy())
+        sequence, offset = places.place(shorter[length.to_numpy()] + rank.to_numpy())
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
     # One row for each task: its first rank for every length.

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from starbrew.llm import (
     context_tree,
     language,
+    mixing,
+    ngram_join,
     packing,
     quality_model,
     quality_rules,
@@ -46,6 +48,26 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs, model).select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ngram_join.join(_table(spark, data_dir, "documents"))
+
+
+#: Wanted shares of all tokens, by the domains that the table `labels` defines.
+DOMAIN_SHARES = {"clean": 0.9, "rough": 0.09, "toxic": 0.01}
+
+
+def domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """doc_id, text and domain of the labelled documents."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "rough").when(F.col("quality") == 1, "clean")
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("quality").alias("quality"))
+    return _table(spark, data_dir, "documents").select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id")
+
+
+def mixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = _table(spark, data_dir, "documents")
+    return mixing.mix(docs, mixing.fit(domain_labels(spark, data_dir), "domain"), DOMAIN_SHARES)[0]
+
+
 def repetition(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.measure(_table(spark, data_dir, "documents"))
 
