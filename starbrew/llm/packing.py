@@ -144,7 +144,7 @@ def pieces(docs: DataFrame, tokenizer: str, size: int, end: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, seen, part = encoder(tokenizer).encode, np.zeros(size + 1, np.int64), TaskContext.get().partitionId()
-        for batch, _, _ in blocks(batches, "text", 1 << 20):
+        for batch, _, _ in blocks(batches, "text", 1 << 19):
             found = encode(pc.fill_null(batch.column("text"), "").to_pylist(), end)
             tokens = np.array([len(x) for x in found])
             number = -(-tokens // size)

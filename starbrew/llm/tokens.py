@@ -20,7 +20,8 @@ _MARK = chr(0x10FFFF)  # between texts; where it stands counts, not what it is
 _BLANK = {*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000}
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Places for encoded pieces, and ids kept before all are dropped.
-PLACES, KEPT = 1 << 21, 1 << 24
+PLACES, KEPT = 1 << 20, 1 << 22
+TOGETHER = 1 << 12  # pieces in one call of the tokenizer
 LONG = 64  # characters of a piece that are hashed side by side with other pieces
 
 
@@ -83,7 +84,9 @@ class Encoder:
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The tokenizer's results hold much more than ids, so only some exist at a time.
+        parts = (texts[i : i + TOGETHER] for i in range(0, len(texts), TOGETHER))
+        return [e.ids for p in parts for e in self.tokenizer.encode_batch_fast(p, add_special_tokens=False)]
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """The ids of each text, followed by the id `end`."""
@@ -108,7 +111,7 @@ class Encoder:
         """All ids, and how many there are up to each piece; marks between texts become `end`."""
         ends = np.append(begin[1:], len(letters))
         hashes = self._hashes(text, letters, begin, ends)
-        place = (hashes >> np.uint64(64 - 21)).astype(np.int64)
+        place = (hashes >> np.uint64(64 - 20)).astype(np.int64)
         at, sizes = self.at[place], self.sizes[place]
         missing = np.flatnonzero((self.keys[place] != hashes) & ~marks)
         if len(missing):
