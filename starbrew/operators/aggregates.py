@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starbrew.session import materialize
+from starbrew.session import materialize, new_work_folder
 
 
 def count_by(df: DataFrame, keys: list[str], count_col: str = "count", keep_nulls: bool = False) -> DataFrame:
@@ -60,12 +60,14 @@ def distinct_with_copies(df: DataFrame, copies_col: str = "copies") -> DataFrame
 class ConflictingRowsError(ValueError):
     """Two different rows claim to be the latest for the same key."""
 
-    def __init__(self, key: str, examples: list, total: int):
+    def __init__(self, key: str, examples: list, total: int, table: str):
         self.key = key
         self.examples = examples
         self.total = total
+        self.table = table
+        named = ", ".join(map(repr, examples)) + (", ..." if total > len(examples) else "")
         super().__init__(
-            f"{total} {key} value(s) have different rows in their latest batch, e.g. {examples!r}"
+            f"{total} {key} value(s) have different rows in their latest batch: {named}. All are listed in {table}"
         )
 
 
@@ -81,14 +83,14 @@ def latest_per_key(
     df: DataFrame,
     key: str,
     order_col: str,
-    examples: int = 20,
+    examples: int = 1000,
 ) -> LatestRows:
     """Current row per ``key``: the row with the greatest ``order_col``.
 
     Rows whose key is blank (empty or only spaces) are set aside in ``quarantine``. Rows
     identical in every column collapse to one. If a key still has two different rows at
-    its greatest ``order_col``, :class:`ConflictingRowsError` is raised naming some of
-    those keys, and nothing is returned.
+    its greatest ``order_col``, :class:`ConflictingRowsError` is raised naming
+    those keys and a table that lists them all, and nothing is returned.
 
     Two aggregations do the work, both with map-side partial aggregation, so a key that
     holds a large share of the rows is folded before it is shuffled: per (key, order)
@@ -119,7 +121,9 @@ def latest_per_key(
         ],
     )
     if metrics.get("conflicts"):
-        bad = stored.where("__conflict").select(key)
+        listed = new_work_folder(df.sparkSession, "conflicting-keys")
+        stored.where("__conflict").select(key).write.parquet(listed)
+        bad = df.sparkSession.read.parquet(listed)
         sample = [r[key] for r in bad.orderBy(key).limit(examples).collect()]
-        raise ConflictingRowsError(key, sample, int(metrics["conflicts"]))
+        raise ConflictingRowsError(key, sample, int(metrics["conflicts"]), listed)
     return LatestRows(stored.drop("__conflict"), quarantine, int(metrics["rows"]), metrics.get("greatest"))

@@ -34,6 +34,12 @@ def duplicate_keys(
     return present.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
 
 
+def duplicate_key_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Every row whose key is held by two or more rows, unchanged; NULL parts exempt a row."""
+    repeated = duplicate_keys(df, keys).drop("n")
+    return df.join(repeated, keys, "left_semi")
+
+
 def assert_unique(
     df: DataFrame, keys: list[str], check: str, examples: int = 20, nulls_exempt: bool = True
 ) -> None:

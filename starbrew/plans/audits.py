@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starbrew.functions.numbers import number_outcome
 from starbrew.functions.text import blank_to_null, normalize_category
 from starbrew.operators.aggregates import distinct_with_copies
-from starbrew.operators.quality import duplicate_keys, missing_keys, row_counts
+from starbrew.operators.quality import duplicate_key_rows, duplicate_keys, missing_keys, row_counts
 from starbrew.operators.sizing import broadcast_if_small
 from starbrew.operators.sketches import approx_distinct_by, approx_top_items
-from starbrew.plans.layout import GEO_TABLE, STAGING_COLUMNS, STAGING_TABLE, TYPE_TABLE, FACT_TABLE, read_table
+from starbrew.plans.layout import GEO_TABLE, PLACE_COLUMNS, STAGING_COLUMNS, STAGING_TABLE, TYPE_TABLE, FACT_TABLE, read_table
 from starbrew.plans.staging import STAGE_RECORDS_SQL, stage_records
-from starbrew.plans.star import StarSchema, current_rows, star_ctes, star_from_dir
+from starbrew.plans.star import StarSchema, current_rows, model_star, star_ctes, star_from_dir
 
 
 def row_count_report(star: StarSchema) -> DataFrame:
@@ -331,3 +334,31 @@ COORDINATE_OUTLIERS_SQL = f"""WITH {_W}
 SELECT brewery_id, latitude, longitude, coalesce(abs(latitude) > 90, false) AS bad_latitude,
        coalesce(abs(longitude) > 180, false) AS bad_longitude
 FROM current_rows WHERE coalesce(abs(latitude) > 90, false) OR coalesce(abs(longitude) > 180, false)"""
+
+
+def run_duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged row whose brewery_id is held by two or more rows."""
+    return duplicate_key_rows(stage_records(read_table(spark, data_dir, "raw_breweries")), ["brewery_id"])
+
+
+def key_drift(raw: DataFrame, cut_off: str | None = None) -> DataFrame:
+    """Categories and places whose key changed since an earlier build, or that are gone.
+
+    The earlier build is over the loads stamped before ``cut_off``, by default all but the
+    latest load. Dashboards that store keys need to know these; new values nobody has stored.
+    """
+    cut_off = cut_off if cut_off is not None else raw.agg(F.max("ingested_at_utc")).first()[0]
+    old, new = model_star(raw.where(F.col("ingested_at_utc") < F.lit(cut_off))), model_star(raw)
+    parts = []
+    for dimension, key, before, after in (("type", "type_id", old.dim_type, new.dim_type), ("geo", "geo_id", old.dim_geo, new.dim_geo)):
+        values = ["type"] if dimension == "type" else PLACE_COLUMNS
+        now = after.select(F.col(key).alias("new_key"), *(F.col(c).alias(f"new_{c}") for c in values))
+        same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in values))
+        changed = before.join(now, same, "left").where(~F.col(key).eqNullSafe(F.col("new_key")))
+        names = [(F.col(c) if c in values else F.lit(None).cast("string")).alias(c) for c in ["type", *PLACE_COLUMNS]]
+        parts.append(changed.select(F.lit(dimension).alias("dimension"), *names, F.col(key).alias("old_key"), "new_key"))
+    return parts[0].unionAll(parts[1])
+
+
+def run_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return key_drift(read_table(spark, data_dir, "raw_breweries"))

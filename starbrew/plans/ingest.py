@@ -35,8 +35,11 @@ from starbrew.sources.snapshots import (
     read_snapshots,
     write_snapshots,
 )
+from starbrew.sources.tables import TableStore
 
 DEFAULT_SOURCE = "brewery_api"
+#: Lineage column of stored raw rows; unlike run_id, no payload key is called so.
+RUN = "lineage_run_id"
 STAMP_COLUMNS = ["ingested_at_utc", "source"]
 
 
@@ -101,9 +104,12 @@ def raw_layout(columns: list[str]) -> list[str]:
 
 @dataclass
 class IngestResult:
+    """``by_run`` is ``raw`` with the fetch run of each row in the column :data:`RUN`."""
+
     raw: DataFrame
     snapshots: DataFrame
     failed_runs: DataFrame
+    by_run: DataFrame
 
 
 def ingest_raw(
@@ -116,8 +122,8 @@ def ingest_raw(
     """Run the extract job over stored pages, writing under ``out_folder``.
 
     Each start is an attempt that writes only new folders: the JSON Lines snapshots of
-    the runs still pending (``snapshots/data/attempt=<id>/snapshot_name=<name>``), then
-    their raw rows (``raw/data/attempt=<id>/run_id=<run>``), and finally one commit row
+    the runs still pending (``snapshots/data/attempt=<id>/run_id=<run>/snapshot_name=<name>``), then
+    their raw rows (``raw/data/attempt=<id>/lineage_run_id=<run>``), and finally one commit row
     per run. Readers see committed runs only, so a stop after any step leaves nothing
     half-visible, and a restart skips committed runs and redoes the others in a new
     attempt; nothing is ever overwritten or deleted. ``replace`` (the default) returns
@@ -136,14 +142,16 @@ def ingest_raw(
         # Written once to the shared folder: the snapshot and the flattening both read it.
         lines, seen = materialize(lines, "snapshot-lines", [F.count(F.lit(1)).alias("lines")])
         write_snapshots(
-            lines.select("snapshot_name", "line_no", "line"), data_path(snapshots, attempt), line_count=seen["lines"]
+            lines.select("run_id", "snapshot_name", "line_no", "line"), data_path(snapshots, attempt), line_count=seen["lines"]
         )
         step("snapshots")
-        rows = raw_rows(lines.select("line", "ingested_at_utc", "run_id"), source, keep=["run_id"])
-        write_attempt(rows, raw_folder, attempt, partition_by=["run_id"])
+        rows = raw_rows(lines.select("line", "ingested_at_utc", F.col("run_id").alias(RUN)), source, keep=[RUN])
+        write_attempt(rows, raw_folder, attempt, partition_by=[RUN])
         step("raw")
         # One commit covers both outputs of a run: its snapshot and its raw rows.
-        commit(lines.select("run_id", "snapshot_name").distinct(), raw_folder, attempt)
+        # Runs without records count too, or each restart would try them again.
+        units = run_stamps(pages).join(pending, "run_id", "left_semi")
+        commit(units.select("run_id", "snapshot_name"), raw_folder, attempt)
         step("commit")
         if done is None:
             # This attempt wrote every run: its own layout is the table's layout.
@@ -167,19 +175,20 @@ def _result(
     else:
         # Attempts may carry different extra keys: merge their schemas on reading.
         raw = spark.read.option("mergeSchema", "true").parquet(f"{raw_folder}/data")
-    raw = raw.join(first, ["run_id", "attempt"], "left_semi")
+    raw = raw.join(first.withColumnRenamed("run_id", RUN), [RUN, "attempt"], "left_semi")
     if runs is not None:
-        raw = raw.join(runs, "run_id", "left_semi")
-    columns = raw_layout([c for c in raw.columns if c not in ("run_id", "attempt")])
-    return IngestResult(raw.select(*columns), committed_snapshots(spark, snapshots, log), _failed(pages))
+        raw = raw.join(runs.withColumnRenamed("run_id", RUN), RUN, "left_semi")
+    columns = raw_layout([c for c in raw.columns if c not in (RUN, "attempt")])
+    snapshot = committed_snapshots(spark, snapshots, log)
+    return IngestResult(raw.select(*columns), snapshot, _failed(pages), raw.select(*columns, F.col(RUN).cast("long")))
 
 
 def committed_snapshots(spark: SparkSession, snapshots: str, log: DataFrame | None) -> DataFrame:
-    """``(snapshot_name, line_no, line)`` of the snapshot folders named in the commit ``log``."""
+    """``(run_id, snapshot_name, line_no, line)`` of the snapshot folders named in the commit ``log``."""
     if log is None:
-        return spark.createDataFrame([], "snapshot_name string, line_no bigint, line string")
-    first = log.groupBy("snapshot_name").agg(F.min("attempt").alias("attempt"))
-    return read_snapshots(spark, f"{snapshots}/data", only=first)
+        return spark.createDataFrame([], "run_id bigint, snapshot_name string, line_no bigint, line string")
+    first = log.groupBy("run_id").agg(F.min("attempt").alias("attempt"))
+    return read_snapshots(spark, f"{snapshots}/data", only=first, keys=("run_id", "snapshot_name"))
 
 
 def _failed(pages: DataFrame) -> DataFrame:
@@ -187,11 +196,17 @@ def _failed(pages: DataFrame) -> DataFrame:
 
 
 def run_decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_pages(read_table(spark, data_dir, "api_pages")).records
+    """Records of all good responses; the others are written to the table page_quarantine."""
+    decoded = decode_pages(read_table(spark, data_dir, "api_pages"))
+    TableStore.scratch(spark, "decode-pages").create(decoded.quarantine, "page_quarantine")
+    return decoded.records
 
 
 def run_paginated_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return paginated_scan(read_table(spark, data_dir, "api_pages"))[0]
+    """Records of all successful runs; the others are written to the table failed_runs."""
+    records, failed = paginated_scan(read_table(spark, data_dir, "api_pages"))
+    TableStore.scratch(spark, "paginated-scan").create(failed, "failed_runs")
+    return records
 
 
 def run_run_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,10 +231,9 @@ def run_jsonl_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "api_pages")
     folder = new_work_folder(spark, "jsonl-snapshot")
     lines, seen = materialize(snapshot_lines_of(pages), "snapshot-lines", [F.count(F.lit(1)).alias("lines")])
-    write_snapshots(lines.select("snapshot_name", "line_no", "line"), folder, line_count=seen["lines"])
-    names = run_stamps(pages).select("run_id", "snapshot_name")
-    back = read_snapshots(spark, folder).join(names, "snapshot_name")
-    return back.select("run_id", "snapshot_name", "line_no", "line")
+    write_snapshots(lines.select("run_id", "snapshot_name", "line_no", "line"), folder, line_count=seen["lines"])
+    back = read_snapshots(spark, folder, keys=("run_id", "snapshot_name"))
+    return back.withColumn("run_id", F.col("run_id").cast("long"))
 
 
 def run_ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +251,12 @@ def run_resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_ingest_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_snapshot_lines(read_table(spark, data_dir, "snapshot_lines"))[0]
+    """Rows of all record lines; the others are written to the table line_quarantine."""
+    rows, quarantine = ingest_snapshot_lines(read_table(spark, data_dir, "snapshot_lines"))
+    store = TableStore.scratch(spark, "ingest-snapshot-files")
+    store.create(quarantine, "line_quarantine")
+    store.create(rows, "snapshot_rows")
+    return store.table("snapshot_rows")
 
 
 def run_late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:

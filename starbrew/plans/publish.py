@@ -13,11 +13,14 @@ from dataclasses import dataclass
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starbrew.plans.ingest import RUN, ingest_raw
 from starbrew.plans.layout import FACT_TABLE, GEO_TABLE, STAGING_TABLE, STAR_TABLES, TYPE_TABLE, read_table
 from starbrew.plans.staging import STAGE_RECORDS_SQL
 from starbrew.plans.star import BUILD_ENTITY_TABLE_SQL, model_star, star_ctes
-from starbrew.session import new_work_folder
+from starbrew.session import materialize, new_work_folder
+from starbrew.sources.commits import commit, committed, new_attempt
 from starbrew.sources.export import export_tables, read_csv, write_csv
 from starbrew.sources.tables import TableStore
 
@@ -120,19 +123,43 @@ def end_to_end_refresh(
 ) -> DataFrame:
     """Extract stored pages, append them to the raw table once, rebuild the model, export.
 
-    Every step can be rerun after a failure: the extract resumes from its progress
-    table, and the append is skipped when the raw table already holds the batch's
-    stamps, so the batch is never appended twice. Returns the export manifest.
+    Every step can be rerun after a failure, with the same work folder: the extract
+    resumes from its progress table, and each fetch run is appended once. Returns the
+    export manifest.
     """
-    from starbrew.plans.ingest import ingest_raw
-
-    batch = ingest_raw(pages, f"{work_folder}/extract").raw
-    stamps = batch.select("ingested_at_utc", "source").distinct()
-    present = store.table(raw_table).select("ingested_at_utc", "source").distinct()
-    if not stamps.join(present, ["ingested_at_utc", "source"], "left_semi").limit(1).collect():
-        store.append(batch, raw_table)
+    append_runs(store, ingest_raw(pages, f"{work_folder}/extract").by_run, raw_table)
     build_star_schema(store.table(raw_table), store)
-    return export_tables(store, f"{work_folder}/export", default=STAR_TABLES)
+    return export_tables(store, f"{work_folder}/export-{new_attempt()}", default=STAR_TABLES)
+
+
+def append_runs(store: TableStore, rows: DataFrame, raw_table: str) -> None:
+    """Append the rows of those fetch runs that this store has not appended yet.
+
+    ``rows`` is the extract's ``by_run``. The store's own log decides, run by run. An append
+    is announced with the table's row count, then made, then confirmed. If a failure came in
+    between, the row count tells the next start whether the rows had arrived: they become
+    visible as a whole, and one job at a time writes to a store.
+    """
+    spark, announced, confirmed = store.spark, f"{store.location}/_appends", f"{store.location}/_appended"
+    started = committed(spark, announced, "run_id bigint, rows_before bigint")
+    ended = committed(spark, confirmed, "run_id bigint, arrived boolean")
+    now = store.table(raw_table).count()
+    if started is not None:
+        open_runs = started.join(ended, ["run_id", "attempt"], "left_anti") if ended is not None else started
+        for attempt, before in open_runs.select("attempt", "rows_before").distinct().collect():
+            runs = open_runs.where(F.col("attempt") == attempt).select("run_id", F.lit(now > before).alias("arrived"))
+            commit(runs, confirmed, attempt)
+        ended = committed(spark, confirmed, "run_id bigint, arrived boolean")
+    runs = rows.select(F.col(RUN).alias("run_id")).distinct()
+    if ended is not None:
+        runs = runs.join(ended.where("arrived"), "run_id", "left_anti")
+    runs, seen = materialize(runs, "new-runs", [F.count(F.lit(1)).alias("runs")])
+    if not seen["runs"]:
+        return
+    attempt = new_attempt()
+    commit(runs.withColumn("rows_before", F.lit(now).cast("long")), announced, attempt)
+    store.append(rows.join(runs, F.col(RUN) == F.col("run_id"), "left_semi").drop(RUN), raw_table)
+    commit(runs.withColumn("arrived", F.lit(True)), confirmed, attempt)
 
 
 # Reference SQL (DuckDB dialect) over a view named raw_breweries.

@@ -1,8 +1,8 @@
 """Analytic questions over the wide view of the star schema.
 
-Each question is one lazy plan: the filters on country and category reach the dimension
-scans (Catalyst turns the left joins into inner ones), counting is partial before the
-shuffle, and the ordering and any top-k cut run on the already aggregated groups.
+Each question is one lazy plan: the filters on country and category reach the scan of the
+stored rows, counting is partial before the shuffle, and the ordering and any top-k cut run
+on the already aggregated groups. The questions also take the wide view of a published model.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from starbrew.functions.text import classify_phone_prefix, extract_prefix, highlight_label
 from starbrew.operators.aggregates import count_by, largest_first, position_by, top_k, top_k_per_group
-from starbrew.plans.layout import WIDE_COLUMNS
-from starbrew.plans.star import star_ctes, star_from_dir
+from starbrew.plans.layout import PLACE_COLUMNS, WIDE_COLUMNS, read_table
+from starbrew.plans.staging import stage_records
+from starbrew.plans.star import current_rows, star_ctes, star_from_dir
 
 # Parameters of the four questions asked of the directory.
 US = "United States"
@@ -141,48 +142,64 @@ def city_namesakes(current: DataFrame) -> DataFrame:
     ).where("provinces >= 2")
 
 
+def located_rows(current: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Current rows that have a place in the wide view, without building its dimensions.
+
+    The place lookup succeeds exactly when all parts of the place are known (``null_safe``:
+    when its country is). Every question about one country, or per country, asks only for
+    such rows, so its filters reach the stored current rows and nothing is joined.
+    """
+    known = ["country"] if null_safe else PLACE_COLUMNS
+    return current.dropna(subset=known).withColumnRenamed("brewery_type", "type")
+
+
+def _located(spark: SparkSession, data_dir: str, null_safe: bool = False) -> DataFrame:
+    staged = stage_records(read_table(spark, data_dir, "raw_breweries"))
+    return located_rows(current_rows(staged).rows, null_safe)
+
+
 def _wide(spark: SparkSession, data_dir: str, null_safe: bool = False) -> DataFrame:
     return star_from_dir(spark, data_dir, null_safe=null_safe).wide()
 
 
 def run_top_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_regions(_wide(spark, data_dir), k=1)
+    return top_regions(_located(spark, data_dir), k=1)
 
 
 def run_top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_regions(_wide(spark, data_dir), k=5)
+    return top_regions(_located(spark, data_dir), k=5)
 
 
 def run_top_regions_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_regions(_wide(spark, data_dir, null_safe=True), k=5)
+    return top_regions(_located(spark, data_dir, null_safe=True), k=5)
 
 
 def run_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segment_count(_wide(spark, data_dir))
+    return segment_count(_located(spark, data_dir))
 
 
 def run_region_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return region_distribution(_wide(spark, data_dir))
+    return region_distribution(_located(spark, data_dir))
 
 
 def run_prefix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prefix_by(_wide(spark, data_dir), "state_province")
+    return prefix_by(_located(spark, data_dir), "state_province")
 
 
 def run_prefix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prefix_by(_wide(spark, data_dir), "city")
+    return prefix_by(_located(spark, data_dir), "city")
 
 
 def run_ranked_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranked_chart_data(top_regions(_wide(spark, data_dir), k=5), "state_province", "microbrewery_count")
+    return ranked_chart_data(top_regions(_located(spark, data_dir), k=5), "state_province", "microbrewery_count")
 
 
 def run_highlight_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return highlight_chart_data(region_distribution(_wide(spark, data_dir)), "state_province", "brewpub_count")
+    return highlight_chart_data(region_distribution(_located(spark, data_dir)), "state_province", "brewpub_count")
 
 
 def run_classify_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify_prefix(_wide(spark, data_dir))
+    return classify_prefix(_located(spark, data_dir))
 
 
 def run_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +207,7 @@ def run_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts_largest_first(_wide(spark, data_dir), "country")
+    return counts_largest_first(_located(spark, data_dir), "country")
 
 
 def run_country_type_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +215,7 @@ def run_country_type_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_top_regions_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_regions_per_country(_wide(spark, data_dir))
+    return top_regions_per_country(_located(spark, data_dir))
 
 
 def run_preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,11 +223,11 @@ def run_preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_place_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return place_case_variants(star_from_dir(spark, data_dir).current)
+    return place_case_variants(_located(spark, data_dir, null_safe=True))
 
 
 def run_city_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return city_namesakes(star_from_dir(spark, data_dir).current)
+    return city_namesakes(_located(spark, data_dir))
 
 
 # Reference SQL (DuckDB dialect) of each question over a view named raw_breweries.

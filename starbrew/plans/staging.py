@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starbrew.functions.numbers import parse_number
 from starbrew.functions.text import blank_to_null, normalize_category, trim_spaces
-from starbrew.plans.layout import read_table
+from starbrew.plans.layout import STAGING_TABLE, read_table
+from starbrew.sources.tables import TableStore
 
 # Columns that are trimmed and turned from '' into NULL.
 BLANK_TO_NULL_COLUMNS = [
@@ -50,13 +51,17 @@ def stage_records(raw: DataFrame, strict: bool = False, keep: list[str] | None =
 
 
 def run_stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging rows of ``raw_breweries``, lenient coordinates."""
-    return stage_records(read_table(spark, data_dir, "raw_breweries"))
+    """The staging table of ``raw_breweries``, lenient coordinates."""
+    store = TableStore.scratch(spark, "staging")
+    store.create(stage_records(read_table(spark, data_dir, "raw_breweries")), STAGING_TABLE)
+    return store.table(STAGING_TABLE)
 
 
 def run_stage_records_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging rows of ``raw_breweries``, coordinates only when wholly numbers."""
-    return stage_records(read_table(spark, data_dir, "raw_breweries"), strict=True)
+    """The staging table of ``raw_breweries``, coordinates only when wholly numbers."""
+    store = TableStore.scratch(spark, "staging")
+    store.create(stage_records(read_table(spark, data_dir, "raw_breweries"), strict=True), STAGING_TABLE)
+    return store.table(STAGING_TABLE)
 
 
 # Reference SQL (DuckDB dialect) for staging over a view named raw_breweries.

@@ -23,8 +23,9 @@ from starbrew.operators.keys import dense_key
 from starbrew.operators.lookup import attach_by_key, lookup_key
 from starbrew.operators.quality import assert_unique
 from starbrew.operators.sizing import Size
-from starbrew.plans.layout import FACT_COLUMNS, PLACE_COLUMNS, read_table
+from starbrew.plans.layout import FACT_COLUMNS, FACT_TABLE, GEO_TABLE, PLACE_COLUMNS, TYPE_TABLE, read_table
 from starbrew.plans.staging import STAGE_RECORDS_SQL, stage_records
+from starbrew.sources.tables import TableStore
 
 
 def current_rows(staged: DataFrame) -> LatestRows:
@@ -206,20 +207,27 @@ def run_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(staged).rows
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """A table of the model written to a catalog database of its own and read back."""
+    store = TableStore.scratch(spark, "model-table")
+    store.create(df, name)
+    return store.table(name)
+
+
 def run_build_type_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_dir(spark, data_dir).dim_type
+    return _written(spark, star_from_dir(spark, data_dir).dim_type, TYPE_TABLE)
 
 
 def run_build_geo_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_dir(spark, data_dir).dim_geo
+    return _written(spark, star_from_dir(spark, data_dir).dim_geo, GEO_TABLE)
 
 
 def run_build_entity_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_dir(spark, data_dir).fact
+    return _written(spark, star_from_dir(spark, data_dir).fact, FACT_TABLE)
 
 
 def run_build_entity_table_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_dir(spark, data_dir, null_safe=True).fact
+    return _written(spark, star_from_dir(spark, data_dir, null_safe=True).fact, FACT_TABLE)
 
 
 def run_denormalize_star(spark: SparkSession, data_dir: str) -> DataFrame:

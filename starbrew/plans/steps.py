@@ -25,6 +25,7 @@ from starbrew.operators.lookup import lookup_key
 from starbrew.operators.quality import missing_keys, row_counts
 from starbrew.plans.ingest import DEFAULT_SOURCE, raw_layout
 from starbrew.plans.layout import KNOWN_RECORD_KEYS, PLACE_COLUMNS, read_table
+from starbrew.plans.questions import located_rows
 from starbrew.plans.staging import stage_records
 from starbrew.plans.star import current_rows, star_ctes, star_from_dir
 from starbrew.session import session_time_zone
@@ -130,8 +131,9 @@ def run_filter_not_blank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
-    wide = star_from_dir(spark, data_dir).wide()
-    return wide.where((F.col("country") == "United States") & (F.col("type") == "micro")).select(
+    staged = stage_records(read_table(spark, data_dir, "raw_breweries"))
+    rows = located_rows(current_rows(staged).rows)
+    return rows.where((F.col("country") == "United States") & (F.col("type") == "micro")).select(
         "brewery_id", "state_province"
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starbrew.functions.text import sanitize_text
+from starbrew.functions.text import sanitize_name
 from starbrew.sources.tables import TableStore, validate_names
 
 CSV_OPTIONS = {
@@ -57,11 +57,12 @@ def write_parquet(df: DataFrame, path: str) -> int:
     return int(seen.get["rows"])
 
 
-def file_names(names: list[str], suffix: str) -> dict[str, str]:
+def file_names(spark: SparkSession, names: list[str], suffix: str) -> dict[str, str]:
     """Output file name per table; two tables sharing a file name fail the export."""
     out, taken = {}, {}
-    for n in names:
-        f = sanitize_text(n) + suffix
+    safe = spark.createDataFrame([(n,) for n in names], "name string").select("name", sanitize_name("name"))
+    for n, f in safe.collect():
+        f += suffix
         if f in taken:
             raise NameCollisionError(f"tables {taken[f]!r} and {n!r} would both be written to {f}")
         taken[f] = n
@@ -87,7 +88,7 @@ def export_tables(
     if names is not None:
         validate_names(store, names, include_views)
     suffix = ".csv" if fmt == "csv" else ".parquet"
-    targets = file_names(chosen, suffix)
+    targets = file_names(store.spark, chosen, suffix)
     rows = []
     for name in chosen:
         path = f"{out_folder.rstrip('/')}/{targets[name]}"

@@ -18,8 +18,13 @@ from starbrew.operators.sizing import broadcast_if_small
 
 
 def body_length(body: Column) -> Column:
-    """Number of elements when ``body`` is a JSON array; NULL for anything else."""
-    return F.json_array_length(body)
+    """Number of elements when ``body`` is one JSON array; NULL for anything else.
+
+    Spark's parser ignores text after the first value; as an element of another array
+    such a body is no valid JSON, or makes several elements.
+    """
+    whole = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(whole, F.json_array_length(body))
 
 
 def is_good_response(status: Column, body: Column) -> Column:
@@ -95,7 +100,7 @@ class Runs:
     def read_pages(self) -> DataFrame:
         """Final responses (with bodies) of the pages successful runs read, 1..last_page."""
         ok = broadcast_if_small(self.runs.where("succeeded").select("run_id", "last_page"))
-        chosen = self.finals.join(ok, "run_id").where(F.col("page") <= F.col("last_page"))
+        chosen = self.finals.join(ok, "run_id").where(F.col("page").between(1, F.col("last_page")))
         chosen = broadcast_if_small(chosen.select("fetch_id", "elements"))
         return self.pages.join(chosen, "fetch_id").select("run_id", "page", "fetch_id", "elements", "body")
 

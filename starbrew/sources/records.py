@@ -42,10 +42,27 @@ def leaf_columns(schema: T.StructType, parent: str = "p", prefix: str = "") -> l
         if isinstance(f.dataType, T.StructType) and f.dataType.fields:
             out.extend(leaf_columns(f.dataType, path, f"{name}_"))
         else:
-            out.append((name, F.col(path)))
+            out.append((name, _unmarked(F.col(path), f.dataType)))
     return out
 
 
+# Numbers outside of strings, each with what stands before it.
+_NUMBER = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
+# Private-use characters that mark a number turned into a string.
+_MARK = "\ue0f1\ue0f2"
+
+
+def numbers_as_text(record: Column) -> Column:
+    """JSON text with its numbers as marked strings, which parsers do not rewrite."""
+    return F.regexp_replace(record, _NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+
+def _unmarked(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda v: F.regexp_replace(v, f'"?{_MARK}"?', ""))
+    return F.regexp_replace(value, f'"?{_MARK}"?', "")
+
+
 def flatten_records(
     records: DataFrame,
     keep: list[str],
@@ -56,10 +73,11 @@ def flatten_records(
     """``keep`` columns, then one column per leaf key path over all records.
 
     Columns named in ``first`` come first in that order when present; the rest follow
-    in discovery order. A name produced twice keeps its first occurrence.
+    in discovery order. A name produced twice keeps its first occurrence. Numbers keep
+    their spelling.
     """
     schema = schema if schema is not None else discover_schema(records, record_col)
-    parsed = records.select(*[F.col(c) for c in keep], F.from_json(F.col(record_col), schema).alias("p"))
+    parsed = records.select(*[F.col(c) for c in keep], F.from_json(numbers_as_text(F.col(record_col)), schema).alias("p"))
     leaves, seen = [], set(keep)
     for name, col in leaf_columns(schema):
         if name not in seen:

@@ -1,17 +1,21 @@
 """Catalog tables: load modes, listings, counts and SQL scripts.
 
 Tables are external Parquet tables of one database. Every write goes to a fresh folder
-first; only then does the catalog entry move to it, so a failed load leaves the
-previous contents readable and a reader never sees a half-written table.
+first. A build then appends one file to the store's log that names the folders of all its
+tables, and that makes them current together: :meth:`TableStore.table` reads through the
+log, so it sees the whole old build or the whole new one. Catalog entries, for SQL, follow;
+where a failure kept them from it, the next store opened on the location moves them.
+One job at a time may write to a store.
 """
 
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starbrew.operators.sizing import size_metrics
 from starbrew.session import new_work_folder
@@ -37,6 +41,8 @@ class TableStore:
         self.database = database
         self.location = location.rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
+        for name, folder in self._current().items():
+            self._point(name, folder)
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "TableStore":
@@ -47,11 +53,35 @@ class TableStore:
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
+    def _log(self) -> list[tuple[int, str, str]]:
+        """``(build, name, folder)`` of every table ever made current, oldest build first."""
+        try:
+            rows = self.spark.read.schema("build bigint, name string, folder string").parquet(f"{self.location}/_builds")
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+        return sorted(map(tuple, rows.collect()))
+
+    def _current(self) -> dict[str, str]:
+        return {name: folder for _, name, folder in self._log()}
+
+    def _make_current(self, folders: dict[str, str]) -> None:
+        log = self._log()
+        build = log[-1][0] + 1 if log else 1
+        rows = [(build, name, folder) for name, folder in folders.items()]
+        # One file, so that it appears as a whole.
+        entry = self.spark.createDataFrame(rows, "build bigint, name string, folder string").coalesce(1)
+        entry.write.mode("append").parquet(f"{self.location}/_builds")
+        for name, folder in folders.items():
+            self._point(name, folder)
+
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return name in self._current() or self.spark.catalog.tableExists(name, self.database)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        folder = self._current().get(name)
+        return self.spark.read.parquet(folder) if folder else self.spark.table(self.qualified(name))
 
     def _new_folder(self, name: str) -> str:
         return f"{self.location}/{name}/v-{uuid.uuid4().hex}"
@@ -62,11 +92,13 @@ class TableStore:
         df.observe(seen, *size_metrics(df.schema)).write.mode("errorifexists").parquet(folder)
         return folder, int(seen.get["rows"])
 
-    def _point(self, name: str, folder: str, schema: T.StructType) -> None:
+    def _point(self, name: str, folder: str) -> None:
         """Move the catalog entry of ``name`` to ``folder`` (create it if needed)."""
         q = self.qualified(name)
-        if self.exists(name):
-            if self.table(name).schema == schema:
+        if self.spark.catalog.tableExists(name, self.database):
+            # Columns read from files can be null whatever the written ones could be.
+            new, old = self.spark.read.parquet(folder).schema, self.spark.table(q).schema
+            if new.simpleString() == old.simpleString():
                 self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{folder}'")
                 self.spark.catalog.refreshTable(q)
                 return
@@ -78,14 +110,13 @@ class TableStore:
     def replace(self, df: DataFrame, name: str) -> int:
         """Replace rows and schema of ``name`` with ``df``; returns the rows written."""
         folder, rows = self._write_version(df, name)
-        self._point(name, folder, df.schema)
+        self._make_current({name: folder})
         return rows
 
     def publish(self, tables: dict[str, DataFrame]) -> dict[str, int]:
-        """Write every table first, then move all catalog entries: all or nothing."""
+        """Write every table first, then make all current together."""
         written = {name: self._write_version(df, name) for name, df in tables.items()}
-        for name, (folder, _) in written.items():
-            self._point(name, folder, tables[name].schema)
+        self._make_current({name: folder for name, (folder, _) in written.items()})
         return {name: rows for name, (_, rows) in written.items()}
 
     def create(self, df: DataFrame, name: str) -> int:
@@ -151,7 +182,7 @@ class TableStore:
         return out.orderBy("i").drop("i")
 
     def run_sql_files(self, paths: list[str]) -> DataFrame:
-        """Run SQL script files in order with this database as the current one.
+        """Run SQL script files, read where this program runs, in order with this database as the current one.
 
         All files are read before the first runs, so a missing file fails the job before
         any step. Each file runs as one SQL script block; the first failing file stops
@@ -160,8 +191,8 @@ class TableStore:
         texts = []
         for p in paths:
             try:
-                texts.append(self.spark.read.text(p, wholetext=True).first()[0])
-            except Exception as e:
+                texts.append(Path(p).read_text(encoding="utf-8"))
+            except OSError as e:
                 raise FileNotFoundError(f"SQL script not found: {p}") from e
         previous = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.database)

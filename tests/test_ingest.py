@@ -9,7 +9,7 @@ import uuid
 import pytest
 
 import brute
-from conftest import sf_dir
+from support import sf_dir
 from starbrew.plans import ingest
 from starbrew.sources.pages import decode_pages
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, duck, sf_dir
+from support import assert_same, duck, sf_dir
 from starbrew.plans import audits, questions, staging, star
 
 CASES = [

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import sf_dir
+from support import sf_dir
 from starbrew.plans import audits, ingest, questions, staging
+from starbrew.plans.layout import read_table
 
 
 def _plan(df) -> str:
@@ -13,16 +14,18 @@ def _plan(df) -> str:
 
 
 def test_staging_is_one_narrow_stage_with_pushdown(spark):
-    plan = _plan(staging.run_stage_records(spark, sf_dir("sf0.001")))
+    plan = _plan(staging.stage_records(read_table(spark, sf_dir("sf0.001"), "raw_breweries")))
     assert "Exchange" not in plan
     assert "DataFilters: [isnotnull(id" in plan
     assert "source" not in plan.split("FileScan")[1].split("]")[0]
 
 
-def test_question_filters_reach_dimension_scans(spark):
+def test_question_filters_reach_the_scan_and_nothing_is_joined(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # else the plan cuts the filters off
     plan = _plan(questions.run_top_regions(spark, sf_dir("sf0.001")))
-    assert "(country" in plan and "= United States)" in plan
-    assert "= micro)" in plan
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "EqualTo(country,United States)" in pushed and "EqualTo(brewery_type,micro)" in pushed
+    assert "Join" not in plan
     assert "partial_count" in plan
     assert "TakeOrderedAndProject" in plan
 

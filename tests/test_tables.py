@@ -92,12 +92,12 @@ def test_export_validates_names_first(spark, store, scratch_dir):
     assert [tuple(r) for r in manifest.collect()] == [("v", "v.csv", 1)]
 
 
-def test_export_file_names_are_sanitised_and_unique():
+def test_export_file_names_are_sanitised_and_unique(spark):
     from starbrew.sources.export import file_names
 
-    assert file_names(["a/b\\c d"], ".csv") == {"a/b\\c d": "a_b_c_d.csv"}
+    assert file_names(spark, ["a/b\\c d"], ".csv") == {"a/b\\c d": "a_b_c_d.csv"}
     with pytest.raises(NameCollisionError):
-        file_names(["a b", "a_b"], ".csv")
+        file_names(spark, ["a b", "a_b"], ".csv")
 
 
 REG = "brewery_id string, name string, brewery_type string, city string, state_province string, country string, postal_code string, latitude double, longitude double, address_1 string, address_2 string, address_3 string, phone string, website_url string, ingested_at_utc string"
@@ -154,7 +154,7 @@ def test_publish_is_all_or_nothing(spark, store):
 
 
 def test_failed_model_build_keeps_published_tables(spark, store):
-    from conftest import data_root
+    from support import data_root
 
     from starbrew.operators.aggregates import ConflictingRowsError
     from starbrew.plans.publish import build_star_schema
