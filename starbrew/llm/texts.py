@@ -100,7 +100,7 @@ def windows(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 23) -> Iterator[tuple]:
+def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 22) -> Iterator[tuple]:
     """Slices of the batches with about `size` bytes of text each: batch, bytes and offsets.
 
     One text is never cut, so a slice holds more only if a single text does.
