@@ -61,7 +61,7 @@ def fit(rows: DataFrame, label: str, per_domain: int = 2000, epochs: int = 12, r
 
     chosen = samples.per_label(rows.select("doc_id", "text", F.col(label).cast("string").alias("label")), "label", "doc_id", per_domain)
     got = sorted(map(tuple, chosen.mapInArrow(run, "label string, found binary").collect()))
-    domains = sorted({x for x, _ in got})
+    domains = sorted({x for x, _ in got}) or [""]  # one domain for all if nothing is labelled
     weights, offset = np.zeros((1 << BITS, len(domains))), np.zeros(len(domains))
     seen, order = np.full(weights.shape, 1e-3), np.random.default_rng(5)
     labels, texts = [domains.index(x) for x, _ in got], [np.frombuffer(f, "<u2").astype(np.int64) for _, f in got]
