@@ -12,26 +12,31 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from starbrew.llm import language, mixing, ngram_join, packing, quality_rules, queries
+from starbrew.llm.texts import small_batches
 from starbrew.session import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled documents are in."""
+    small_batches(spark)
     return language.keep(docs, language.fit(docs, "lang"))
 
 
 def check_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents long enough and without too much repetition."""
+    small_batches(spark)
     return quality_rules.keep(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of exact and near copies."""
+    small_batches(spark)
     return ngram_join.keep(docs)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or thinned out so that each domain gets its share of the tokens."""
+    small_batches(spark)
     model = mixing.fit(queries.domain_labels(spark, data_dir), "domain")
     _, steps = mixing.mix(docs, model, queries.DOMAIN_SHARES)
     return mixing.apply(docs, model, steps)
@@ -39,6 +44,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of equal length."""
+    small_batches(spark)
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

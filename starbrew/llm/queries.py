@@ -25,9 +25,11 @@ from starbrew.llm import (
     vector_search,
     word_counts,
 )
+from starbrew.llm.texts import small_batches
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SPACES = b" \t\n\x0b\x0c\r"
 #: Texts are hashed in chunks of this many bytes, so one very long text needs little memory.
@@ -40,6 +41,17 @@ _POWER, _INVERSE = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 _CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let the session send at most a thousand rows at a time to Python.
+
+    Spark's default of ten thousand is meant for rows of numbers; with texts it takes some
+    hundred MB for each task, on both sides. A smaller setting stays as it is.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= 1000:
+        spark.conf.set(name, "1000")
+
+
 def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and the offsets between them; a null text counts as empty."""
     texts = pc.fill_null(column, "").cast(pa.large_string())
