@@ -112,6 +112,19 @@ def test_labelled_models_rank_held_out_texts(spark):
         assert wrong <= 5
 
 
+def test_toxicity_of_a_stem_that_clean_texts_hold_once(spark):
+    rng = random.Random(12)
+    plain, ends = [f"word{i}" for i in range(80)], [a + b for a in "bdfgk" for b in "aeiou"]
+    texts = []
+    for i in range(600):
+        # An invented stem: toxic texts hold four words on it, half of the others hold one.
+        stems = [f"snarl{e}" for e in rng.sample(ends, 4 if i % 2 else i // 2 % 2)]
+        texts.append((i, " ".join(rng.sample([*rng.choices(plain, k=30), *stems], 30 + len(stems))), i % 2))
+    docs = spark.createDataFrame(texts, "doc_id long, text string, label int")
+    scored = toxicity.score(docs.where("doc_id >= 400"), toxicity.fit(docs.where("doc_id < 400"), "label"))
+    assert scored.where((F.col("score") >= 0.5) != (F.col("doc_id") % 2 == 1)).count() <= 5
+
+
 def test_factorised_pairs_equal_the_double_sum():
     rng = np.random.default_rng(4)
     model = quality_model.QualityModel(0.3, rng.normal(size=9), rng.normal(size=(9, 3)), np.zeros(0), np.ones(0))
