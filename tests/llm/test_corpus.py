@@ -101,6 +101,18 @@ def test_language_of_held_out_texts(spark):
     assert language.identify(_docs(spark, ["123 !"]), model).first().lang_pred == "und"
 
 
+def test_texts_in_no_learned_language_go(spark):
+    rng = random.Random(11)
+    tongues = {"en": "the weather and news of this day with some other words", "de": "das wetter und die nachrichten von diesem tag mit anderen worten"}
+    rows = [(i, _prose(rng, words.split(), 12), lang) for i, (lang, words) in enumerate(list(tongues.items()) * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    # Made-up strays: a text in an unlearned language, one in another script and letter junk.
+    strays = ["kahvia juodaan aamulla ja illalla", "погода и новости этого дня", "qzx vkjw xqpf zzkv jqxw"]
+    more = docs.unionByName(spark.createDataFrame([(1000 + i, t, None) for i, t in enumerate(strays)], docs.schema))
+    kept = language.keep(more, language.fit(docs.where("doc_id < 40"), "lang"))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(80))
+
+
 def test_labelled_models_rank_held_out_texts(spark):
     rng = random.Random(2)
     plain, bad = [f"word{i}" for i in range(80)], ["grumbly", "snarlish"]  # invented words stand for toxic ones
