@@ -19,8 +19,8 @@ from starbrew.plans.ingest import RUN, ingest_raw
 from starbrew.plans.layout import FACT_TABLE, GEO_TABLE, STAGING_TABLE, STAR_TABLES, TYPE_TABLE, read_table
 from starbrew.plans.staging import STAGE_RECORDS_SQL
 from starbrew.plans.star import BUILD_ENTITY_TABLE_SQL, model_star, star_ctes
-from starbrew.session import materialize, new_work_folder
-from starbrew.sources.commits import commit, committed, new_attempt
+from starbrew.session import new_work_folder
+from starbrew.sources.commits import new_attempt
 from starbrew.sources.export import export_tables, read_csv, write_csv
 from starbrew.sources.tables import TableStore
 
@@ -133,33 +133,18 @@ def end_to_end_refresh(
 
 
 def append_runs(store: TableStore, rows: DataFrame, raw_table: str) -> None:
-    """Append the rows of those fetch runs that this store has not appended yet.
+    """Append the rows of those fetch runs that the raw table does not hold yet.
 
-    ``rows`` is the extract's ``by_run``. The store's own log decides, run by run. An append
-    is announced with the table's row count, then made, then confirmed. If a failure came in
-    between, the row count tells the next start whether the rows had arrived: they become
-    visible as a whole, and one job at a time writes to a store.
+    ``rows`` is the extract's ``by_run``. Appended rows keep their run in the column
+    :data:`RUN`, so the table itself tells which runs have arrived, whatever was stopped or
+    loaded in between. A raw table without that column is rewritten once to get it.
     """
-    spark, announced, confirmed = store.spark, f"{store.location}/_appends", f"{store.location}/_appended"
-    started = committed(spark, announced, "run_id bigint, rows_before bigint")
-    ended = committed(spark, confirmed, "run_id bigint, arrived boolean")
-    now = store.table(raw_table).count()
-    if started is not None:
-        open_runs = started.join(ended, ["run_id", "attempt"], "left_anti") if ended is not None else started
-        for attempt, before in open_runs.select("attempt", "rows_before").distinct().collect():
-            runs = open_runs.where(F.col("attempt") == attempt).select("run_id", F.lit(now > before).alias("arrived"))
-            commit(runs, confirmed, attempt)
-        ended = committed(spark, confirmed, "run_id bigint, arrived boolean")
-    runs = rows.select(F.col(RUN).alias("run_id")).distinct()
-    if ended is not None:
-        runs = runs.join(ended.where("arrived"), "run_id", "left_anti")
-    runs, seen = materialize(runs, "new-runs", [F.count(F.lit(1)).alias("runs")])
-    if not seen["runs"]:
-        return
-    attempt = new_attempt()
-    commit(runs.withColumn("rows_before", F.lit(now).cast("long")), announced, attempt)
-    store.append(rows.join(runs, F.col(RUN) == F.col("run_id"), "left_semi").drop(RUN), raw_table)
-    commit(runs.withColumn("arrived", F.lit(True)), confirmed, attempt)
+    if RUN not in store.table(raw_table).columns:
+        store.replace(store.table(raw_table).withColumn(RUN, F.lit(None).cast("long")), raw_table)
+    arrived = store.table(raw_table).select(RUN).distinct()
+    missing = rows.join(arrived, RUN, "left_anti")
+    if not missing.isEmpty():
+        store.append(missing, raw_table)
 
 
 # Reference SQL (DuckDB dialect) over a view named raw_breweries.

@@ -74,6 +74,23 @@ def test_append_stopped_before_its_confirmation(spark, store, scratch_dir, monke
     assert sorted(r.id for r in store.table("raw_breweries").collect()) == ["a", "b"]
 
 
+def test_another_load_between_a_stopped_append_and_its_restart(spark, store, scratch_dir, monkeypatch):
+    store.create(spark.createDataFrame([], RAW_SCHEMA), "raw_breweries")
+    rows = ingest.ingest_raw(_pages(spark, *_run(1, "a", "b")), f"{scratch_dir}/extract-{uuid.uuid4().hex}").by_run
+
+    def stop(df, name):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "append", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            publish.append_runs(store, rows, "raw_breweries")
+    store.append(spark.createDataFrame([("z",)], "id string"), "raw_breweries")
+    for _ in range(2):
+        publish.append_runs(store, rows, "raw_breweries")
+        assert sorted(r.id for r in store.table("raw_breweries").collect()) == ["a", "b", "z"]
+
+
 @pytest.mark.parametrize("failing", [0, 1])
 def test_publish_is_whole_when_the_catalog_fails(spark, store, monkeypatch, failing):
     frame = lambda v: spark.createDataFrame([(v,)], "v int")
