@@ -105,6 +105,8 @@ def _scored(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tupl
         values = found @ model.weights + model.offset
         best = values.argmax(1)
         held = (found @ model.held)[np.arange(len(best)), best] / np.maximum(found.sum(1), 1)
+        # Two n-grams more, as a single unusual ending weighs too much in a text of one word.
+        held += 2 / np.maximum(found.sum(1), 1) ** 2
         parts.append((best, np.clip(values.max(1), 0, 1), held))
     best, score, held = map(np.concatenate, zip(*parts))
     return best, score, held
