@@ -1,12 +1,15 @@
-"""Repair of conversations, against all edits there are. All chat turns are made up for the tests."""
+"""Operators on conversations against brute force. All chat turns are made up for the tests."""
 
 from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import product
 
-from starbrew.llm import conversation_repair
+import numpy as np
+
+from starbrew.llm import conversation_repair, prefix_trie
 
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "": None}
 SCHEMA = "conv_id long, turn long, role string, text string, audit int"
@@ -71,3 +74,60 @@ def test_repair_of_odd_rows(spark):
     assert repaired.where("conv_id = 1").count() == 3
     found, repaired = conversation_repair.repair(spark.createDataFrame([], SCHEMA))
     assert found.count() == 0 and repaired.count() == 0
+
+
+def test_parentheses_find_their_partners():
+    rng = random.Random(2)
+    for n in (1, 2, 31, 200, 3000):
+        opened, closed, depth = [], [], 0
+        while sum(opened) < n:
+            opened.append(rng.randint(1, rng.choice([2, 90])))
+            depth += opened[-1]
+            closed.append(rng.randint(1, depth - 1) if depth > 1 and sum(opened) < n else depth)
+            depth -= closed[-1]
+            if not depth:
+                break
+        tree = prefix_trie.Parentheses(np.array(opened), np.array(closed))
+        waiting, partner = [], {}
+        for i, bit in enumerate(tree.bits):
+            if bit:
+                waiting.append(i)
+            else:
+                partner[waiting.pop()] = i
+        assert tree.find_close(tree.opens).tolist() == [partner[i] for i in tree.opens]
+
+
+def _nodes(paths):
+    """Members, children, leaves and savings of every beginning of the paths."""
+    members = Counter(path[:d] for path in paths.values() for d in range(len(path) + 1))
+    children = Counter(p[:-1] for p in members if p)
+    out = []
+    for top, n in members.items():
+        below = [p for p in members if p[: len(top)] == top]
+        saved = sum((members[p] - 1) * len(p[-1]) for p in below if p)
+        smallest = min(c for c, path in paths.items() if path[: len(top)] == top)
+        out.append((smallest, len(top), n, children[top], sum(not children[p] for p in below), saved))
+    return sorted(out)
+
+
+def test_trie_over_many_shards(spark):
+    rng, paths = random.Random(4), {}
+    for conv in range(300):
+        paths[conv] = tuple(rng.choice(["", "Hi.", "Ünï 🙂"]) for _ in range(rng.choice([0, 1, 3, 6])))
+    paths[300] = paths[301] = tuple(f"{i}" for i in range(150))
+    rows = [(c, None if t == 0 else t, None, text or None, 1) for c, path in paths.items() for t, text in enumerate(path)]
+    rows.append((None, 1, "user", "No conversation.", 1))
+    ids = spark.range(302).withColumnRenamed("id", "conv_id")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        nodes, ends = prefix_trie.build(spark.createDataFrame(rows, SCHEMA), ids)
+        got = nodes.select("conv_id", "depth", "n_convs", "n_children", "n_leaves", "saved_tokens").collect()
+    finally:
+        spark.conf.unset(name)
+    assert sorted(map(tuple, got)) == _nodes(paths)
+    keys = {(r.depth, r.key): r.conv_id for r in nodes.collect()}
+    assert all(paths[keys[r.depth, r.key]][: r.depth] == paths[r.conv_id] for r in ends.collect())
+    assert nodes.where("parent_conv_id is null").count() == 1
+    nodes, ends = prefix_trie.build(spark.createDataFrame([], SCHEMA))
+    assert nodes.count() == 0 and ends.count() == 0
