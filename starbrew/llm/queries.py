@@ -16,6 +16,7 @@ from starbrew.llm import (
     context_tree,
     language,
     mixing,
+    near_vectors,
     ngram_join,
     packing,
     quality_model,
@@ -90,6 +91,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return near_vectors.groups(_table(spark, data_dir, "embeddings"))
+
+
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     training = docs.where(_fold(7) != 2)
