@@ -63,6 +63,12 @@ DECLARED_SCHEMAS = {
         T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
         T.StructField("written_at", T.TimestampType()),
     ]),
+    "raw_resends": RAW_SCHEMA,
+    "id_listings": T.StructType([
+        T.StructField("response_id", T.LongType()), T.StructField("listed_at_utc", T.StringType()),
+        T.StructField("outcome", T.StringType()), T.StructField("page", T.IntegerType()),
+        T.StructField("ids", T.ArrayType(T.StringType())), T.StructField("stored_at", T.TimestampType()),
+    ]),
     "brewery_registry": T.StructType(
         [T.StructField(c, T.DoubleType() if c in ("latitude", "longitude") else T.StringType()) for c in STAGING_COLUMNS]
     ),
