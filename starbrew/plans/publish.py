@@ -1,10 +1,9 @@
 """Transform and export jobs that publish tables to a catalog database.
 
 ``build_star_schema`` models the raw loads (every uniqueness check runs while modelling)
-and only then publishes staging, both dimensions and the fact table together: all new
-versions are written before any catalog entry moves, so a failure leaves the previously
-published tables readable and unchanged, and fact keys are never mixed with older
-dimension keys.
+and only then publishes staging, both dimensions and the fact table together, as one new
+build: a failure leaves the previously published tables readable and unchanged, and fact
+keys are never mixed with older dimension keys.
 """
 
 from __future__ import annotations
@@ -137,10 +136,10 @@ def append_runs(store: TableStore, rows: DataFrame, raw_table: str) -> None:
 
     ``rows`` is the extract's ``by_run``. Appended rows keep their run in the column
     :data:`RUN`, so the table itself tells which runs have arrived, whatever was stopped or
-    loaded in between. A raw table without that column is rewritten once to get it.
+    loaded in between. A raw table without that column gets it, empty for its old rows.
     """
     if RUN not in store.table(raw_table).columns:
-        store.replace(store.table(raw_table).withColumn(RUN, F.lit(None).cast("long")), raw_table)
+        store.add_column(raw_table, RUN, "bigint")
     arrived = store.table(raw_table).select(RUN).distinct()
     missing = rows.join(arrived, RUN, "left_anti")
     if not missing.isEmpty():

@@ -1,11 +1,12 @@
 """Catalog tables: load modes, listings, counts and SQL scripts.
 
-Tables are external Parquet tables of one database. Every write goes to a fresh folder
-first. A build then appends one file to the store's log that names the folders of all its
-tables, and that makes them current together: :meth:`TableStore.table` reads through the
-log, so it sees the whole old build or the whole new one. Catalog entries, for SQL, follow;
-where a failure kept them from it, the next store opened on the location moves them.
-One job at a time may write to a store.
+A store is a catalog database whose comment names the current build: another database, with
+plain Parquet tables. A load that changes tables writes them into a new build, which also takes
+over the other tables without copying them. Naming it in the comment makes all of it current at
+once, so readers see the whole old build or the whole new one, and a load that fails changes
+nothing. Old builds stay readable; clearing them away is left to the owner of the location. Only
+appended rows go into the current build itself. One job at a time may write to a store, and
+opening it again in another session takes a catalog that outlives the first.
 """
 
 from __future__ import annotations
@@ -13,11 +14,9 @@ from __future__ import annotations
 import uuid
 from pathlib import Path
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starbrew.operators.sizing import size_metrics
 from starbrew.session import new_work_folder
 
 
@@ -34,15 +33,13 @@ class UnknownTablesError(ValueError):
 
 
 class TableStore:
-    """External Parquet tables of ``database``, with their data below ``location``."""
+    """Parquet tables that :attr:`database` leads to, with their data below ``location``."""
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
+    def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
-        self.database = database
+        self.name = name
         self.location = location.rstrip("/")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
-        for name, folder in self._current().items():
-            self._point(name, folder)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{self.location}'")
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "TableStore":
@@ -50,81 +47,59 @@ class TableStore:
         folder = new_work_folder(spark, purpose)
         return cls(spark, f"starbrew_{uuid.uuid4().hex[:12]}", folder)
 
+    @property
+    def database(self) -> str:
+        """The database of the current build; the store's own before the first."""
+        return self.spark.catalog.getDatabase(self.name).description or self.name
+
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def _log(self) -> list[tuple[int, str, str]]:
-        """``(build, name, folder)`` of every table ever made current, oldest build first."""
-        try:
-            rows = self.spark.read.schema("build bigint, name string, folder string").parquet(f"{self.location}/_builds")
-        except AnalysisException as e:
-            if e.getCondition() == "PATH_NOT_FOUND":
-                return []
-            raise
-        return sorted(map(tuple, rows.collect()))
-
-    def _current(self) -> dict[str, str]:
-        return {name: folder for _, name, folder in self._log()}
-
-    def _make_current(self, folders: dict[str, str]) -> None:
-        log = self._log()
-        build = log[-1][0] + 1 if log else 1
-        rows = [(build, name, folder) for name, folder in folders.items()]
-        # One file, so that it appears as a whole.
-        entry = self.spark.createDataFrame(rows, "build bigint, name string, folder string").coalesce(1)
-        entry.write.mode("append").parquet(f"{self.location}/_builds")
-        for name, folder in folders.items():
-            self._point(name, folder)
-
     def exists(self, name: str) -> bool:
-        return name in self._current() or self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(self.qualified(name))
 
     def table(self, name: str) -> DataFrame:
-        folder = self._current().get(name)
-        return self.spark.read.parquet(folder) if folder else self.spark.table(self.qualified(name))
-
-    def _new_folder(self, name: str) -> str:
-        return f"{self.location}/{name}/v-{uuid.uuid4().hex}"
-
-    def _write_version(self, df: DataFrame, name: str) -> tuple[str, int]:
-        folder = self._new_folder(name)
-        seen = Observation(f"write-{name}-{uuid.uuid4().hex}")
-        df.observe(seen, *size_metrics(df.schema)).write.mode("errorifexists").parquet(folder)
-        return folder, int(seen.get["rows"])
-
-    def _point(self, name: str, folder: str) -> None:
-        """Move the catalog entry of ``name`` to ``folder`` (create it if needed)."""
-        q = self.qualified(name)
-        if self.spark.catalog.tableExists(name, self.database):
-            # Columns read from files can be null whatever the written ones could be.
-            new, old = self.spark.read.parquet(folder).schema, self.spark.table(q).schema
-            if new.simpleString() == old.simpleString():
-                self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{folder}'")
-                self.spark.catalog.refreshTable(q)
-                return
-            # A new schema cannot be moved into place; re-create the entry over the
-            # already written folder (the old data stays on disk, untouched).
-            self.spark.sql(f"DROP TABLE {q}")
-        self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{folder}'")
+        return self.spark.table(self.qualified(name))
 
-    def replace(self, df: DataFrame, name: str) -> int:
-        """Replace rows and schema of ``name`` with ``df``; returns the rows written."""
-        folder, rows = self._write_version(df, name)
-        self._make_current({name: folder})
-        return rows
+    def _make_current(self, build: str) -> None:
+        self.spark.sql(f"COMMENT ON DATABASE `{self.name}` IS '{build}'")
 
     def publish(self, tables: dict[str, DataFrame]) -> dict[str, int]:
-        """Write every table first, then make all current together."""
-        written = {name: self._write_version(df, name) for name, df in tables.items()}
-        self._make_current({name: folder for name, (folder, _) in written.items()})
-        return {name: rows for name, (_, rows) in written.items()}
+        """Make new tables, or new rows and columns of old ones, current together; returns their rows.
+
+        Views belong to the build they were made in.
+        """
+        build = f"{self.name}_{uuid.uuid4().hex[:12]}"
+        folder = f"{self.location}/{build}"
+        others = [n for n, kind in self.kinds().items() if kind == "table" and n not in tables]
+        self.spark.sql(f"CREATE DATABASE `{build}` LOCATION '{folder}'")
+        written = {}
+        for name, df in tables.items():
+            seen = Observation(f"write-{name}-{uuid.uuid4().hex}")
+            counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+            counted.write.option("path", f"{folder}/{name}").saveAsTable(f"`{build}`.`{name}`", format="parquet")
+            written[name] = int(seen.get["rows"])
+        for name in others:
+            old = self.qualified(name)
+            place = self.spark.sql(f"DESCRIBE FORMATTED {old}").where("col_name = 'Location'").first()["data_type"]
+            self.spark.sql(f"CREATE TABLE `{build}`.`{name}` LIKE {old} LOCATION '{place}'")
+        self._make_current(build)
+        return written
+
+    def replace(self, df: DataFrame, name: str) -> int:
+        """Replace rows and schema of ``name`` with ``df``; returns the rows written."""
+        return self.publish({name: df})[name]
 
     def create(self, df: DataFrame, name: str) -> int:
         """Write ``df`` as a new table; fail without change if ``name`` exists."""
         if self.exists(name):
-            raise TableExistsError(f"table {self.database}.{name} already exists")
+            raise TableExistsError(f"table {self.name}.{name} already exists")
         return self.replace(df, name)
 
+    def add_column(self, name: str, column: str, kind: str) -> None:
+        """Give ``name`` a column that is NULL in all old rows, without rewriting them."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS (`{column}` {kind})")
+
     def append(self, df: DataFrame, name: str) -> int:
         """Append by column name. Missing columns become NULL; unknown ones fail the load.
 
@@ -135,7 +110,7 @@ class TableStore:
         known = {f.name for f in target.fields}
         unknown = [c for c in df.columns if c not in known]
         if unknown:
-            raise UnknownColumnsError(f"columns not in {self.database}.{name}: {', '.join(unknown)}")
+            raise UnknownColumnsError(f"columns not in {self.name}.{name}: {', '.join(unknown)}")
         aligned = df.select(
             *[
                 (F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
@@ -144,7 +119,6 @@ class TableStore:
         )
         seen = Observation(f"append-{name}-{uuid.uuid4().hex}")
         aligned.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").insertInto(self.qualified(name))
-        self.spark.catalog.refreshTable(self.qualified(name))
         return int(seen.get["rows"])
 
     def list_tables(self, include_views: bool = False) -> DataFrame:

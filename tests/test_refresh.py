@@ -91,25 +91,38 @@ def test_another_load_between_a_stopped_append_and_its_restart(spark, store, scr
         assert sorted(r.id for r in store.table("raw_breweries").collect()) == ["a", "b", "z"]
 
 
-@pytest.mark.parametrize("failing", [0, 1])
-def test_publish_is_whole_when_the_catalog_fails(spark, store, monkeypatch, failing):
+@pytest.mark.parametrize("failing", ["write", "catalog"])
+def test_publish_is_whole_when_it_fails(spark, store, monkeypatch, failing):
     frame = lambda v: spark.createDataFrame([(v,)], "v int")
     store.publish({"x": frame(1), "y": frame(1)})
-    real, calls = store._point, []
-
-    def point(name, folder):
-        calls.append(name)
-        if len(calls) > failing:
-            raise RuntimeError("no catalog")
-        real(name, folder)
-
-    monkeypatch.setattr(store, "_point", point)
+    store.create(frame(7), "other")
     changed = spark.createDataFrame([("new", 2)], "w string, v int")
-    with pytest.raises(RuntimeError, match="no catalog"):
-        store.publish({"x": frame(2), "y": changed})
-    assert [store.table(t).first().v for t in ("x", "y")] == [2, 2]
-    again = TableStore(spark, store.database, store.location)
-    assert [spark.table(again.qualified(t)).first().v for t in ("x", "y")] == [2, 2]
+    with monkeypatch.context() as patched:
+        if failing == "write":
+            broken = changed.selectExpr("w", "if(v > 0, raise_error('no disk'), v) AS v")
+        else:
+            broken = changed
+
+            def stop(build):
+                raise RuntimeError("no catalog")
+
+            patched.setattr(store, "_make_current", stop)
+        with pytest.raises(Exception, match="no disk|no catalog"):
+            store.publish({"x": frame(2), "y": broken})
+    again = TableStore(spark, store.name, store.location)
+    assert [again.table(t).first().v for t in ("x", "y", "other")] == [1, 1, 7]
+    store.publish({"x": frame(2), "y": changed})
+    assert [spark.table(again.qualified(t)).first().v for t in ("x", "y", "other")] == [2, 2, 7]
+    assert again.table("y").columns == ["w", "v"]
+
+
+def test_a_new_column_is_kept_by_later_builds(spark, store):
+    store.create(spark.createDataFrame([(1,)], "a int"), "t")
+    store.add_column("t", "b", "bigint")
+    store.append(spark.createDataFrame([(2, 5)], "a int, b long"), "t")
+    store.create(spark.createDataFrame([(1,)], "a int"), "other")
+    store.append(spark.createDataFrame([(3, 6)], "a int, b long"), "t")
+    assert sorted(map(tuple, store.table("t").collect())) == [(1, None), (2, 5), (3, 6)]
 
 
 def test_runs_of_the_same_second_and_empty_runs(spark, scratch_dir):
