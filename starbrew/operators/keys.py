@@ -1,16 +1,15 @@
 """Dense, ordered surrogate keys and running totals.
 
-``row_number()`` over a window with no partition moves every row into one task. That is
-used here only when the caller has proven the input small (``rows_bound``). Otherwise
-the rows are range-partitioned on the order columns and sorted inside each range; while
-the ranges are written once to the shared folder, each row records its range and its
-position inside it. Afterwards one count per range reaches the driver, and a row's key
-is the number of rows in all earlier ranges plus its position.
-
-Both paths check that the order columns are unique in the same pass (equal keys are
-adjacent after sorting, and always fall into the same range) and return the measured
-size of the result, so callers can decide on a broadcast without another scan.
-:func:`running_total` sums a value over earlier rows of a group the same two ways.
+``row_number()`` over a window with no partition moves every row into one task. Here the
+rows are range-partitioned on the order columns and sorted inside each range; while the
+ranges are written once to the shared folder, each row records its range and its position
+inside it. Afterwards one count per range reaches the driver, and a row's key is the number
+of rows in all earlier ranges plus its position. Adaptive execution joins small ranges, so a
+small table makes one.
+
+The same pass can check that the order columns are unique (equal keys always fall into the
+same range), and it measures the result, so callers can decide on a broadcast without
+another scan.
 """
 
 from __future__ import annotations
@@ -26,11 +25,6 @@ from starbrew.session import materialize
 
 _RANGE = "__range"
 _POS = "__pos"
-_DUP = "__dup"
-
-# Largest input, in rows, that one task may number with a single sorted window.
-SINGLE_TASK_ROWS = 1_000_000
-
 
 def _ordering(cols: list[str]):
     # NULL before any text, text in code-point (binary) order: Spark's ascending default.
@@ -42,12 +36,7 @@ def _cols(df: DataFrame):
 
 
 def dense_key(
-    df: DataFrame,
-    order_cols: list[str],
-    key_col: str,
-    rows_bound: int | None = None,
-    partitions: int | None = None,
-    unique_check: str | None = None,
+    df: DataFrame, order_cols: list[str], key_col: str, partitions: int | None = None, unique_check: str | None = None
 ) -> tuple[DataFrame, Size]:
     """Add ``key_col``: the 1-based position of each row in ascending ``order_cols`` order.
 
@@ -57,103 +46,38 @@ def dense_key(
     an unspecified order, as with ``row_number``. Returns the keyed rows (key first,
     then the columns of ``df``), read from the materialised copy, and their size.
     """
-    if rows_bound is not None and rows_bound <= SINGLE_TASK_ROWS:
-        keyed, size, dups = _single_task(df, order_cols, key_col)
-    else:
-        keyed, size, dups = _by_ranges(df, order_cols, key_col, partitions)
-    if unique_check and dups:
-        assert_unique(df, order_cols, unique_check, nulls_exempt=False)
-    return keyed, Size(size.rows, size.bytes + FIXED_WIDTH * size.rows)
-
-
-def _single_task(df: DataFrame, order_cols: list[str], key_col: str):
-    w = Window.orderBy(*_ordering(order_cols))
-    keys = F.struct(*[F.col(c) for c in order_cols])
-    numbered = df.select(
-        F.row_number().over(w).cast("long").alias(key_col),
-        *_cols(df),
-        keys.eqNullSafe(F.lag(keys).over(w)).alias(_DUP),
-    )
-    metrics = size_metrics(df.schema) + [F.sum(F.col(_DUP).cast("long")).alias("dups")]
-    stored, seen = materialize(numbered, "dense-key", metrics)
-    return stored.drop(_DUP), size_from(seen), int(seen.get("dups") or 0)
-
-
-def _by_ranges(df: DataFrame, order_cols: list[str], key_col: str, partitions: int | None):
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, *_ordering(order_cols)).sortWithinPartitions(*_ordering(order_cols))
+    order = _ordering(order_cols)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     # Within a task, monotonically_increasing_id counts rows in iteration order with the
     # partition index in its upper 31 bits; removing that index leaves the position.
-    tagged = ranged.select(
+    tagged = ranged.sortWithinPartitions(*order).select(
         F.spark_partition_id().alias(_RANGE),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias(_POS),
         *_cols(df),
     )
     stored, seen = materialize(tagged, "dense-key", size_metrics(df.schema))
     # At most one row per range reaches the driver: a proven bound.
-    per_range = stored.groupBy(_RANGE).agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*[F.col(c) for c in order_cols])).alias("keys")
-    ).collect()
-    offsets, running, dups = {}, 0, 0
-    for r in sorted(per_range, key=lambda r: r[_RANGE]):
-        offsets[r[_RANGE]] = running
+    counts = [F.count(F.lit(1)).alias("n")]
+    if unique_check:
+        counts.append(F.count_distinct(F.struct(*[F.col(c) for c in order_cols])).alias("keys"))
+    offsets, running = [], 0
+    for r in sorted(stored.groupBy(_RANGE).agg(*counts).collect(), key=lambda r: r[_RANGE]):
+        offsets.append((F.lit(r[_RANGE]), F.lit(running).cast("long")))
         running += r["n"]
-        dups += r["n"] - r["keys"]
-    offset = (
-        F.create_map(*chain.from_iterable((F.lit(p), F.lit(o).cast("long")) for p, o in offsets.items()))[F.col(_RANGE)]
-        if offsets
-        else F.lit(0).cast("long")
-    )
+        if unique_check and r["n"] != r["keys"]:
+            assert_unique(df, order_cols, unique_check, nulls_exempt=False)
+    offset = F.create_map(*chain.from_iterable(offsets))[F.col(_RANGE)] if offsets else F.lit(0).cast("long")
     keyed = stored.select((offset + F.col(_POS) + F.lit(1)).cast("long").alias(key_col), *_cols(df))
-    return keyed, size_from(seen), dups
-
-
-def running_total(
-    df: DataFrame,
-    group: list[str],
-    order: list[str],
-    value: str,
-    out_col: str,
-    rows_bound: int | None = None,
-    partitions: int | None = None,
-) -> DataFrame:
+    size = size_from(seen)
+    return keyed, Size(size.rows, size.bytes + FIXED_WIDTH * size.rows)
+
+
+def running_total(df: DataFrame, group: list[str], order: list[str], value: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the sum of ``value`` over the earlier rows of the same group.
 
-    Rows are ordered by ``order`` within each group (ties in an unspecified order). With
-    ``rows_bound`` proven small, a window per group does it. Otherwise the rows are
-    range-partitioned on (group, order) and written once; each range is summed on its
-    own, the sum of all earlier ranges is added (one total per range reaches the driver),
-    and each group's first running value is subtracted again, so no group is ever held
-    by one task however large it is.
+    Rows are ordered by ``order`` within each group (ties in an unspecified order). Groups are
+    streamed one after the other and never held whole; meant for reduced tables, such as one
+    row per page.
     """
-    if rows_bound is not None and rows_bound <= SINGLE_TASK_ROWS:
-        before = Window.partitionBy(*group).orderBy(*_ordering(order)).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out_col, F.coalesce(F.sum(value).over(before), F.lit(0)).cast("long"))
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    keys = group + order
-    ranged = df.repartitionByRange(n, *_ordering(keys)).sortWithinPartitions(*_ordering(keys))
-    stored, _ = materialize(ranged.select(F.spark_partition_id().alias(_RANGE), *_cols(df)), "running-total")
-    totals = sorted((r[_RANGE], r["t"] or 0) for r in stored.groupBy(_RANGE).agg(F.sum(value).alias("t")).collect())
-    offsets, running = {}, 0
-    for part, total in totals:
-        offsets[part] = running
-        running += total
-    offset = (
-        F.create_map(*chain.from_iterable((F.lit(p), F.lit(o).cast("long")) for p, o in offsets.items()))[F.col(_RANGE)]
-        if offsets
-        else F.lit(0).cast("long")
-    )
-    # Each range is bounded by the range partitioning, so this window is too.
-    within = Window.partitionBy(_RANGE).orderBy(*_ordering(keys)).rowsBetween(Window.unboundedPreceding, -1)
-    overall = stored.withColumn("__g", offset + F.coalesce(F.sum(value).over(within), F.lit(0)))
-    first = overall.groupBy(*group).agg(F.min_by("__g", F.struct(*[F.col(c) for c in order])).alias("__first"))
-    first = first.select(*[F.col(c).alias(f"__k_{c}") for c in group], "__first")
-    # A NULL group is a group too: match it NULL-safely.
-    cond = F.lit(True)
-    for c in group:
-        cond = cond & overall[c].eqNullSafe(first[f"__k_{c}"])
-    return overall.join(first, cond).select(
-        *[overall[c] for c in df.columns], (F.col("__g") - F.col("__first")).cast("long").alias(out_col)
-    )
+    before = Window.partitionBy(*group).orderBy(*_ordering(order)).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumn(out_col, F.coalesce(F.sum(value).over(before), F.lit(0)).cast("long"))

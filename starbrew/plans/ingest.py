@@ -50,15 +50,14 @@ def run_stamps(pages: DataFrame) -> DataFrame:
     return first.select(
         "run_id",
         utc_iso_seconds("started", tz).alias("ingested_at_utc"),
-        F.concat(F.lit("directory_"), utc_compact_stamp("started", tz), F.lit(".jsonl")).alias("snapshot_name"),
+        F.concat(F.lit("directory_"), utc_compact_stamp("started", tz), F.lit("_"), F.col("run_id"), F.lit(".jsonl")).alias("snapshot_name"),
     )
 
 
 def snapshot_lines_of(pages: DataFrame) -> DataFrame:
     """``(run_id, snapshot_name, line_no, line)``: records of successful runs in page order."""
     records, _ = paginated_scan(pages)
-    # A run reads at most one page per stored response: a bound that costs a row count.
-    numbered = line_numbers(records, "run_id", ["page", "position"], blocks_bound=pages.count())
+    numbered = line_numbers(records, "run_id", ["page", "position"])
     stamps = run_stamps(pages)
     return numbered.join(stamps, "run_id").select(
         "run_id", "snapshot_name", "line_no", F.col("record").alias("line"), "ingested_at_utc"
@@ -140,10 +139,8 @@ def ingest_raw(
         attempt = new_attempt()
         lines = snapshot_lines_of(pages).join(pending, "run_id", "left_semi")
         # Written once to the shared folder: the snapshot and the flattening both read it.
-        lines, seen = materialize(lines, "snapshot-lines", [F.count(F.lit(1)).alias("lines")])
-        write_snapshots(
-            lines.select("run_id", "snapshot_name", "line_no", "line"), data_path(snapshots, attempt), line_count=seen["lines"]
-        )
+        lines, _ = materialize(lines, "snapshot-lines")
+        write_snapshots(lines.select("run_id", "snapshot_name", "line_no", "line"), data_path(snapshots, attempt))
         step("snapshots")
         rows = raw_rows(lines.select("line", "ingested_at_utc", F.col("run_id").alias(RUN)), source, keep=[RUN])
         write_attempt(rows, raw_folder, attempt, partition_by=[RUN])
@@ -230,8 +227,7 @@ def run_record_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_jsonl_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "api_pages")
     folder = new_work_folder(spark, "jsonl-snapshot")
-    lines, seen = materialize(snapshot_lines_of(pages), "snapshot-lines", [F.count(F.lit(1)).alias("lines")])
-    write_snapshots(lines.select("run_id", "snapshot_name", "line_no", "line"), folder, line_count=seen["lines"])
+    write_snapshots(snapshot_lines_of(pages).select("run_id", "snapshot_name", "line_no", "line"), folder)
     back = read_snapshots(spark, folder, keys=("run_id", "snapshot_name"))
     return back.withColumn("run_id", F.col("run_id").cast("long"))
 

@@ -42,9 +42,7 @@ def _with_stamp_size(size: Size, stamp: str | None) -> Size:
     return Size(size.rows, size.bytes + size.rows * len((stamp or "").encode("utf-8")))
 
 
-def type_dimension(
-    current: DataFrame, stamp: str | None = None, rows_bound: int | None = None
-) -> tuple[DataFrame, Size]:
+def type_dimension(current: DataFrame, stamp: str | None = None) -> tuple[DataFrame, Size]:
     """Distinct non-blank categories with dense keys in binary order and the batch stamp."""
     stamp = _batch_stamp(current) if stamp is None else stamp
     types = (
@@ -52,18 +50,16 @@ def type_dimension(
         .select(F.col("brewery_type").alias("type"))
         .distinct()
     )
-    keyed, size = dense_key(types, ["type"], "type_id", rows_bound=rows_bound, unique_check="unique type")
+    keyed, size = dense_key(types, ["type"], "type_id", unique_check="unique type")
     dim = keyed.select("type_id", "type", F.lit(stamp).cast("string").alias("ingested_at_utc"))
     return dim, _with_stamp_size(size, stamp)
 
 
-def geo_dimension(
-    current: DataFrame, stamp: str | None = None, rows_bound: int | None = None
-) -> tuple[DataFrame, Size]:
+def geo_dimension(current: DataFrame, stamp: str | None = None) -> tuple[DataFrame, Size]:
     """Distinct places with a known country, keyed in country, state, city order (NULLs first)."""
     stamp = _batch_stamp(current) if stamp is None else stamp
     places = current.where(F.col("country").isNotNull()).select(*PLACE_COLUMNS).distinct()
-    keyed, size = dense_key(places, PLACE_COLUMNS, "geo_id", rows_bound=rows_bound, unique_check="unique place")
+    keyed, size = dense_key(places, PLACE_COLUMNS, "geo_id", unique_check="unique place")
     dim = keyed.select(
         "geo_id", "city", "state_province", "country", F.lit(stamp).cast("string").alias("ingested_at_utc")
     )
@@ -184,11 +180,10 @@ def model_star(raw: DataFrame, null_safe: bool = False, strict: bool = False) ->
     latest = current_rows(staged)
     current = latest.rows
     stamp = latest.greatest_order
-    # A dimension has at most one row per current row: a proven bound on its size. The
-    # two dimensions are independent jobs over the same stored rows, so they run at once.
+    # The two dimensions are independent jobs over the same stored rows, so they run at once.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        types = pool.submit(type_dimension, current, stamp, latest.count)
-        places = pool.submit(geo_dimension, current, stamp, latest.count)
+        types = pool.submit(type_dimension, current, stamp)
+        places = pool.submit(geo_dimension, current, stamp)
         (dim_type, type_size), (dim_geo, geo_size) = types.result(), places.result()
     sizes = {"dim_type": type_size, "dim_geo": geo_size}
     # brewery_id is unique here by construction: latest_per_key groups by it.
@@ -203,8 +198,10 @@ def star_from_dir(spark: SparkSession, data_dir: str, null_safe: bool = False) -
 
 
 def run_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = stage_records(read_table(spark, data_dir, "raw_breweries"))
-    return current_rows(staged).rows
+    """Current rows; staged rows with a blank id are written to the table blank_id_quarantine."""
+    latest = current_rows(stage_records(read_table(spark, data_dir, "raw_breweries")))
+    TableStore.scratch(spark, "latest-per-key").create(latest.quarantine, "blank_id_quarantine")
+    return latest.rows
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starbrew.operators.sizing import broadcast_if_small
+from starbrew.sources.records import array_elements
 
 
 def body_length(body: Column) -> Column:
@@ -39,11 +39,6 @@ def _reason(status: Column, body: Column) -> Column:
     )
 
 
-def _elements(body: Column) -> Column:
-    # Each array element as JSON text; objects keep nested objects, lists and nulls.
-    return F.from_json(body, "array<string>")
-
-
 @dataclass
 class Decoded:
     records: DataFrame
@@ -58,7 +53,7 @@ def decode_pages(pages: DataFrame) -> Decoded:
     """
     good = is_good_response(F.col("http_status"), F.col("body"))
     records = pages.where(good).select(
-        "fetch_id", "run_id", "page", F.posexplode(_elements(F.col("body"))).alias("position", "record")
+        "fetch_id", "run_id", "page", F.posexplode(array_elements(F.col("body"))).alias("position", "record")
     )
     quarantine = pages.where(~good).select(
         "fetch_id", "run_id", "page", _reason(F.col("http_status"), F.col("body")).alias("reason")
@@ -99,10 +94,9 @@ class Runs:
 
     def read_pages(self) -> DataFrame:
         """Final responses (with bodies) of the pages successful runs read, 1..last_page."""
-        ok = broadcast_if_small(self.runs.where("succeeded").select("run_id", "last_page"))
+        ok = self.runs.where("succeeded").select("run_id", "last_page")
         chosen = self.finals.join(ok, "run_id").where(F.col("page").between(1, F.col("last_page")))
-        chosen = broadcast_if_small(chosen.select("fetch_id", "elements"))
-        return self.pages.join(chosen, "fetch_id").select("run_id", "page", "fetch_id", "elements", "body")
+        return self.pages.join(chosen.select("fetch_id", "elements"), "fetch_id").select("run_id", "page", "fetch_id", "elements", "body")
 
     def failed(self) -> DataFrame:
         return self.runs.where(~F.col("succeeded")).select("run_id", "first_bad_page")
@@ -111,22 +105,23 @@ class Runs:
 def reassemble_runs(pages: DataFrame) -> Runs:
     """Decide, per run, which pages are read and whether the run succeeded.
 
-    Reading starts at page 1 and stops before the first page whose final body is the
-    empty array, or after page ``max_pages`` when set; a short page does not stop it.
+    Reading starts at page 1 and stops before the first page whose final response is a 200
+    with the empty array, or after page ``max_pages`` when set. A short page does not stop
+    it, and an empty array with another status is a failed page.
     The run succeeds when every read page exists and its final response is a 200 with a
     JSON array, and (uncapped) an empty page was reached.
     """
     finals = final_responses(pages)
     bounds = finals.groupBy("run_id").agg(
         F.min(F.when(F.col("elements") == 0, F.col("page"))).alias("first_empty_page"),
+        F.min(F.when(F.col("good") & (F.col("elements") == 0), F.col("page"))).alias("end_page"),
         F.max("max_pages").alias("cap"),
     )
     last_page = (
-        F.when(F.col("cap").isNull(), F.col("first_empty_page") - 1)
-        .otherwise(F.least(F.col("cap"), F.coalesce(F.col("first_empty_page") - 1, F.col("cap"))))
+        F.when(F.col("cap").isNull(), F.col("end_page") - 1)
+        .otherwise(F.least(F.col("cap"), F.coalesce(F.col("end_page") - 1, F.col("cap"))))
     )
     bounds = bounds.withColumn("last_page", last_page)
-    bounds = broadcast_if_small(bounds)
     # Pages within reach: 1..last_page, or every page when the run never ends.
     within = finals.join(bounds, "run_id").where(
         (F.col("page") >= 1) & (F.col("last_page").isNull() | (F.col("page") <= F.col("last_page")))
@@ -161,7 +156,7 @@ def reassemble_runs(pages: DataFrame) -> Runs:
         F.when(~succeeded, F.least("first_bad", "first_missing")).alias("first_bad_page"),
         (
             F.col("cap").isNotNull()
-            & (F.col("first_empty_page").isNull() | (F.col("first_empty_page") > F.col("cap")))
+            & (F.col("end_page").isNull() | (F.col("end_page") > F.col("cap")))
         ).alias("capped"),
     )
     return Runs(pages, finals, runs)
@@ -171,7 +166,7 @@ def paginated_scan(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records of every successful run, and the failed runs with their first bad page."""
     runs = reassemble_runs(pages)
     read = runs.read_pages()
-    records = read.select("run_id", "page", F.posexplode(_elements(F.col("body"))).alias("position", "record"))
+    records = read.select("run_id", "page", F.posexplode(array_elements(F.col("body"))).alias("position", "record"))
     records = records.select("run_id", "page", F.col("position").cast("int"), "record")
     return records, runs.failed()
 

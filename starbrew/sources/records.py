@@ -42,7 +42,7 @@ def leaf_columns(schema: T.StructType, parent: str = "p", prefix: str = "") -> l
         if isinstance(f.dataType, T.StructType) and f.dataType.fields:
             out.extend(leaf_columns(f.dataType, path, f"{name}_"))
         else:
-            out.append((name, _unmarked(F.col(path), f.dataType)))
+            out.append((name, unmarked(F.col(path), f.dataType)))
     return out
 
 
@@ -57,12 +57,18 @@ def numbers_as_text(record: Column) -> Column:
     return F.regexp_replace(record, _NUMBER, f'$1"{_MARK}$2{_MARK}"')
 
 
-def _unmarked(value: Column, kind: T.DataType) -> Column:
+def unmarked(value: Column, kind: T.DataType) -> Column:
+    """Text, or a list of texts, parsed from :func:`numbers_as_text`, with the numbers as they were."""
     if isinstance(kind, T.ArrayType):
         return F.transform(value, lambda v: F.regexp_replace(v, f'"?{_MARK}"?', ""))
     return F.regexp_replace(value, f'"?{_MARK}"?', "")
 
 
+def array_elements(body: Column) -> Column:
+    """Each element of a JSON array as JSON text; objects keep nested objects, lists, nulls and the spelling of numbers."""
+    return unmarked(F.from_json(numbers_as_text(body), "array<string>"), T.ArrayType(T.StringType()))
+
+
 def flatten_records(
     records: DataFrame,
     keep: list[str],

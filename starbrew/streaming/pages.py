@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbrew.sources.pages import _elements, reassemble_runs
+from starbrew.sources.pages import reassemble_runs
+from starbrew.sources.records import array_elements
 from starbrew.streaming.landing import API_PAGE_SCHEMA, landed, read_batches, run_available, write_batch
 
 
@@ -33,7 +34,7 @@ def page_stream(spark: SparkSession, landing: str, out_folder: str, files_per_ba
         done = read_batches(spark, emitted, "run_id bigint")
         settled = runs.runs.where("succeeded").select("run_id").join(done, "run_id", "left_anti")
         read = runs.read_pages().join(settled, "run_id", "left_semi")
-        out = read.select("run_id", "page", F.posexplode(_elements(F.col("body"))).alias("position", "record"))
+        out = read.select("run_id", "page", F.posexplode(array_elements(F.col("body"))).alias("position", "record"))
         write_batch(out.select("run_id", "page", F.col("position").cast("int"), "record"), records, batch_id)
         write_batch(settled, emitted, batch_id)
         verdict = runs.runs.select("run_id", "succeeded", "first_bad_page", "last_page")

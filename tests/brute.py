@@ -18,11 +18,32 @@ def load(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+class Whole(int):
+    """A JSON number that remembers how it was written."""
+
+
+class Fraction(float):
+    """As :class:`Whole`, for numbers with a fraction or an exponent."""
+
+
+def _spelled(kind):
+    def number(literal):
+        value = kind(literal)
+        value.literal = literal
+        return value
+
+    return number
+
+
+def parse(text):
+    return json.loads(text, parse_int=_spelled(Whole), parse_float=_spelled(Fraction))
+
+
 def as_array(body):
     if body is None:
         return None
     try:
-        v = json.loads(body)
+        v = parse(body)
     except ValueError:
         return None
     return v if isinstance(v, list) else None
@@ -52,13 +73,14 @@ def walk_runs(pages):
         cap = max((r["max_pages"] for r in rows if r["max_pages"] is not None), default=None)
         empties = [pg for pg, r in finals.items() if as_array(r["body"]) == []]
         first_empty = min(empties) if empties else None
+        end = min((pg for pg in empties if finals[pg]["http_status"] == 200), default=None)
         read, page, ok, capped = {}, 1, True, False
         while True:
             if cap is not None and page > cap:
-                capped = first_empty is None or first_empty > cap
+                capped = end is None or end > cap
                 break
             r = finals.get(page)
-            if r is not None and as_array(r["body"]) == []:
+            if page == end:
                 break
             if r is None or r["http_status"] != 200 or as_array(r["body"]) is None:
                 ok = False
@@ -97,7 +119,7 @@ def text(v):
     if isinstance(v, bool):
         return "true" if v else "false"
     if isinstance(v, (int, float)):
-        return json.dumps(v)
+        return v.literal
     if isinstance(v, (dict, list)):
         return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
     return v

@@ -152,7 +152,7 @@ def test_record_key_profile(spark, scale):
             if v is None:
                 nulls += 1
             else:
-                ks = ks | {kinds[type(v)]}
+                ks = ks | {next(name for kind, name in kinds.items() if isinstance(v, kind))}
             acc[(run, k)] = (present + 1, nulls, ks)
     want = sorted((run, k, p, n, sorted(ks)) for (run, k), (p, n, ks) in acc.items())
     got = sorted((r.run_id, r.key, r.present, r.null_values, list(r.kinds)) for r in ingest.run_record_key_profile(spark, data).collect())
@@ -219,7 +219,10 @@ def test_jsonl_snapshot_round_trip(spark, scale):
     for run, page, pos, rec in brute.scan(pages):
         want.setdefault(run, []).append(json.dumps(rec, sort_keys=True))
     got = {}
+    started = {run: min(p["fetched_at"] for p in pages if p["run_id"] == run) for run in want}
+    names = {run: f"directory_{at.astimezone(dt.timezone.utc):%Y%m%d_%H%M%S}_{run}.jsonl" for run, at in started.items()}
     for r in df.orderBy("run_id", "line_no").collect():
+        assert r.snapshot_name == names[r.run_id]
         assert "\\u" not in r.line
         got.setdefault(r.run_id, []).append((r.line_no, _parsed(r.line)))
     assert set(got) == set(want)
@@ -247,7 +250,7 @@ def test_ingest_snapshot_files(spark, scale):
     for l in _lines(data):
         if not _is_record(l["line"]):
             continue
-        rec = json.loads(l["line"])
+        rec = brute.parse(l["line"])
         stamp = l["written_at"].astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S+00:00")
         tags = rec.get("tags")
         social = rec.get("social") or {}

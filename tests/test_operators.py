@@ -115,11 +115,11 @@ def test_missing_fact_counts_on_empty_input(spark):
     assert tuple(missing_key_audit(empty).first()) == (None, None)
 
 
-@pytest.mark.parametrize("bound", [None, 10])
-def test_dense_keys_equal_plain_row_number(spark, bound):
+@pytest.mark.parametrize("parts", [None, 4])
+def test_dense_keys_equal_plain_row_number(spark, parts):
     rows = [(c, s, t) for c in ("A", "B", None) for s in ("x", None, "y") for t in ("1", None)]
     df = spark.createDataFrame(rows, "c string, s string, t string").repartition(5)
-    keyed, size = dense_key(df, ["c", "s", "t"], "k", rows_bound=bound, partitions=4)
+    keyed, size = dense_key(df, ["c", "s", "t"], "k", partitions=parts)
     got = [(r.k, r.c, r.s, r.t) for r in keyed.orderBy("k").collect()]
     want = sorted(rows, key=lambda r: tuple((v is not None, v or "") for v in r))
     assert [g[0] for g in got] == list(range(1, len(rows) + 1))
@@ -127,11 +127,11 @@ def test_dense_keys_equal_plain_row_number(spark, bound):
     assert size.rows == len(rows)
 
 
-@pytest.mark.parametrize("bound", [None, 10])
-def test_dense_key_gate_rejects_repeated_keys(spark, bound):
+@pytest.mark.parametrize("parts", [None, 3])
+def test_dense_key_gate_rejects_repeated_keys(spark, parts):
     df = spark.createDataFrame([("a",), ("a",), ("b",)], "v string")
     with pytest.raises(DuplicateKeyError):
-        dense_key(df, ["v"], "k", rows_bound=bound, partitions=3, unique_check="unique v")
+        dense_key(df, ["v"], "k", partitions=parts, unique_check="unique v")
 
 
 def test_duplicate_keys_exempt_null_parts(spark):
@@ -241,13 +241,12 @@ def test_coordinate_outliers_and_conflict_drill_down(spark):
     assert [tuple(r) for r in conflicting_latest_rows(staged).collect()] == [("a", "2", 2, ["name"])]
 
 
-@pytest.mark.parametrize("bound", [None, 10_000])
-def test_running_total_per_group(spark, bound):
+def test_running_total_per_group(spark):
     from starbrew.operators.keys import running_total
 
     rows = [(g, b, (g * 7 + b) % 5) for g in (1, 2, 3) for b in range(1, 40)] + [(None, 1, 3), (None, 2, 4)]
     df = spark.createDataFrame(rows, "g int, b int, n int").repartition(3)
-    got = {(r.g, r.b): r.before for r in running_total(df, ["g"], ["b"], "n", "before", rows_bound=bound, partitions=5).collect()}
+    got = {(r.g, r.b): r.before for r in running_total(df, ["g"], ["b"], "n", "before").collect()}
     want = {}
     for g in {r[0] for r in rows}:
         total = 0

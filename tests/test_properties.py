@@ -51,7 +51,7 @@ def test_parse_number_matches_plain_python(spark, values):
 )
 def test_dense_keys_are_one_to_n_in_order(spark, rows, parts, single):
     df = spark.createDataFrame(rows, "x string, y string").repartition(parts)
-    keyed, _ = dense_key(df, ["x", "y"], "k", rows_bound=len(rows) if single else None, partitions=parts)
+    keyed, _ = dense_key(df, ["x", "y"], "k", partitions=None if single else parts)
     got = [(r.k, r.x, r.y) for r in keyed.orderBy("k").collect()]
     order = sorted(rows, key=lambda r: tuple((v is not None, v.encode("utf-8") if v else b"") for v in r))
     assert [g[0] for g in got] == list(range(1, len(rows) + 1))

@@ -5,13 +5,15 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from starbrew.operators.quality import duplicate_key_rows
 from starbrew.plans import ingest, publish
 from starbrew.plans.audits import key_drift
 from starbrew.plans.layout import RAW_SCHEMA, read_table
-from starbrew.sources.pages import decode_pages, paginated_scan
+from starbrew.sources.pages import decode_pages, paginated_scan, run_page_audit
 from starbrew.sources.records import flatten_records
+from starbrew.sources.snapshots import ingest_snapshot_lines
 from starbrew.sources.tables import TableStore
 from support import sf_dir
 
@@ -141,6 +143,27 @@ def test_text_after_a_body_and_page_zero(spark):
     assert [r.fetch_id for r in decode_pages(pages).quarantine.collect()] == [3]
 
 
+def test_numbers_keep_their_spelling_from_response_to_tables(spark, scratch_dir):
+    number = {"latitude": "12.50", "longitude": "1e1", "postal_code": "12345678901234567890"}
+    record = '{"id":"a","latitude":12.50,"longitude":1e1,"postal_code":12345678901234567890,"name":"say \\"1.0\\" é"}'
+    pages = _pages(spark, (1, 1, f"[{record}]"), (1, 2, "[]"))
+    decoded = flatten_records(decode_pages(pages).records, ["fetch_id"])
+    lines = spark.createDataFrame([("directory_20240501_060000_1.jsonl", 1, 1, record)], "snapshot_name string, run_id long, line_no long, line string")
+    ingested, _ = ingest_snapshot_lines(lines.selectExpr("*", "timestamp'2024-05-01 06:00:00' AS written_at"))
+    for table in (decoded, ingest.ingest_raw(pages, f"{scratch_dir}/extract-{uuid.uuid4().hex}").raw, ingested):
+        row = table.first().asDict()
+        assert {k: row[k] for k in number} == number and row["name"] == 'say "1.0" é'
+
+
+def test_an_empty_page_with_an_error_status_fails_its_run(spark):
+    pages = _pages(spark, *_run(1, "a"), *_run(2, "b")).withColumn("http_status", F.expr("if(run_id = 2 and page = 2, 503, 200)"))
+    records, failed = paginated_scan(pages)
+    assert [r.run_id for r in records.collect()] == [1]
+    assert [tuple(r) for r in failed.collect()] == [(2, 2)]
+    audit = {r.run_id: (r.first_empty_page, r.outcome, r.records) for r in run_page_audit(pages).collect()}
+    assert audit == {1: (2, "complete", 1), 2: (2, "failed", 0)}
+
+
 def test_numbers_keep_their_spelling(spark):
     record = '{"a": 12.50, "b": [1e1, "2-3", {"c": -0.10}], "d": {"e": 7}, "f": "say \\"5\\" 12.50"}'
     got = flatten_records(spark.createDataFrame([(1, record)], "k int, record string"), ["k"]).first().asDict()
