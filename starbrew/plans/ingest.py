@@ -250,8 +250,7 @@ def run_ingest_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of all record lines; the others are written to the table line_quarantine."""
     rows, quarantine = ingest_snapshot_lines(read_table(spark, data_dir, "snapshot_lines"))
     store = TableStore.scratch(spark, "ingest-snapshot-files")
-    store.create(quarantine, "line_quarantine")
-    store.create(rows, "snapshot_rows")
+    store.publish({"line_quarantine": quarantine, "snapshot_rows": rows})
     return store.table("snapshot_rows")
 
 

@@ -1,6 +1,6 @@
-"""The published registry: merging current rows into it and reconciling it with them.
+"""The published registry: merging rows into it, retiring members and reconciling it with the loads.
 
-Both are one full outer join on ``brewery_id`` (unique on each side, so no key is hot)
+Each job is one full outer join on ``brewery_id`` (unique on each side, so no key is hot)
 followed by row-wise choices; rows are taken whole, never mixed column by column.
 """
 
@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starbrew.plans.ingest import raw_rows, run_stamps
 from starbrew.plans.layout import STAGING_COLUMNS, read_table
 from starbrew.plans.staging import stage_records
 from starbrew.plans.star import CURRENT_ROWS_CTES, current_rows
+from starbrew.sources.pages import paginated_scan, run_page_audit
 from starbrew.sources.tables import TableStore
 
 KEY = "brewery_id"
 STAMP = "ingested_at_utc"
+RETIRED = "retired_at_utc"
 
 
 def _paired(current: DataFrame, registry: DataFrame) -> DataFrame:
@@ -66,6 +69,45 @@ def upsert_registry(store: TableStore, current: DataFrame, name: str = "brewery_
     return store.table(name)
 
 
+def newest_full_fetch(pages: DataFrame) -> tuple[DataFrame, str | None]:
+    """One staged row per member of the newest complete fetch, and its stamp (None without one).
+
+    Capped and failed runs never count. If a member repeats, its last record does.
+    """
+    complete = run_page_audit(pages).where("outcome = 'complete'").select("run_id").join(run_stamps(pages), "run_id")
+    stamp = complete.agg(F.max(STAMP)).first()[0]
+    runs = complete.where(F.col(STAMP) == F.lit(stamp)).select("run_id", STAMP)
+    place = ["run_id", "page", "position"]
+    lines = paginated_scan(pages)[0].join(runs, "run_id").withColumnRenamed("record", "line")
+    staged = stage_records(raw_rows(lines, keep=place), keep=place).where(F.trim(KEY) != "")
+    last = staged.groupBy(F.col(KEY).alias("member")).agg(F.max_by(F.struct(*STAGING_COLUMNS), F.struct(*place)).alias("r"))
+    return last.select("r.*"), stamp
+
+
+def full_sync(load: DataFrame, stamp: str | None, registry: DataFrame) -> DataFrame:
+    """Registry after a complete fetch: its members merged in, members it no longer lists retired.
+
+    Where both know a member, the load's row counts unless the registry's is newer. A member missing
+    from the load keeps its row and is retired as of ``stamp``, unless its row is newer; a member
+    retired before keeps that time. Without a complete fetch (no stamp) nothing changes.
+    """
+    retired = F.col(RETIRED) if RETIRED in registry.columns else F.lit(None).cast("string")
+    registry = registry.select(*STAGING_COLUMNS, retired.alias(RETIRED))
+    if stamp is None:
+        return registry
+    both = _paired(load, registry).join(registry.select(KEY, RETIRED), KEY, "left")
+    listed, newer = F.col("src").isNotNull(), F.col(f"tgt.{STAMP}") > F.coalesce(F.col(f"src.{STAMP}"), F.lit(stamp))
+    row = F.when(listed & ~F.coalesce(newer, F.lit(False)), F.col("src")).otherwise(F.col("tgt"))
+    since = F.when(~listed, F.coalesce(F.col(RETIRED), F.when(~newer, F.lit(stamp))))
+    return both.select(row.alias("r"), since.alias(RETIRED)).select("r.*", RETIRED)
+
+
+def sync_registry(store: TableStore, pages: DataFrame, name: str = "brewery_registry") -> DataFrame:
+    """Bring the registry table ``name`` in line with the newest complete fetch, all or nothing."""
+    store.replace(full_sync(*newest_full_fetch(pages), store.table(name)), name)
+    return store.table(name)
+
+
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(stage_records(read_table(spark, data_dir, "raw_breweries"))).rows
 
