@@ -69,9 +69,9 @@ DECLARED_SCHEMAS = {
         T.StructField("outcome", T.StringType()), T.StructField("page", T.IntegerType()),
         T.StructField("ids", T.ArrayType(T.StringType())), T.StructField("stored_at", T.TimestampType()),
     ]),
-    "brewery_registry": T.StructType(
+    **dict.fromkeys(("brewery_registry", "partner_registry"), T.StructType(
         [T.StructField(c, T.DoubleType() if c in ("latitude", "longitude") else T.StringType()) for c in STAGING_COLUMNS]
-    ),
+    )),
 }
 
 
