@@ -18,6 +18,7 @@ are 1.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starbrew.llm import samples
-from starbrew.llm.texts import blocks, words
+from starbrew.llm.texts import blocks, free_name, words
 from starbrew.session import materialize
 
 #: Words are hashed to so many places.
@@ -134,7 +135,8 @@ def descend(members: DataFrame, targets: np.ndarray, most: int = 40, tolerance:
     """The gradient steps after which expected tokens match the target shares, given in the order of the domains.
 
     `members` is read once for each step, so it should be a written table. The steps end when no
-    domain is off by more than `tolerance` of all tokens, or no longer get closer.
+    domain is off by more than `tolerance` of all tokens, or no longer get closer. If the targets are
+    missed, for want of documents in a domain, a warning says by how much.
     """
     steps, off, whole = np.zeros((0, len(targets))), np.inf, None
     for _ in range(most):
@@ -146,6 +148,8 @@ def descend(members: DataFrame, targets: np.ndarray, most: int = 40, tolerance:
         off = np.abs(excess).max()
         # Scaled by the overlap of the domains, one step would do if no rate reached 0.
         steps = np.concatenate([steps, [np.linalg.solve(np.array(overlap) + 1e-4 * whole * np.eye(len(targets)), excess)]])
+    if whole and np.abs(excess).max() > tolerance * whole:
+        warnings.warn(f"a domain misses its share of the tokens by {np.abs(excess).max() / whole:.2%}", stacklevel=2)
     return steps
 
 
@@ -180,5 +184,4 @@ def apply(docs: DataFrame, model: DomainModel, steps: np.ndarray) -> DataFrame:
             taken = np.repeat(np.arange(len(batch)), copies)
             yield pa.RecordBatch.from_arrays([c.take(pa.array(taken)) for c in batch.columns[:-1]], batch.schema.names[:-1])
 
-    # The hash comes last, whatever the other columns are called.
-    return docs.select("*", _draw()).mapInArrow(run, docs.schema)
+    return docs.select("*", _draw().alias(free_name(docs, "draw"))).mapInArrow(run, docs.schema)

@@ -33,7 +33,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from starbrew.operators.graphs import components
-from starbrew.llm.texts import blocks, mix, windows, words
+from starbrew.llm.texts import blocks, free_name, mix, windows, words
 from starbrew.session import materialize
 
 #: Fragments that bound the similarity of two texts, and those that comparisons are split into.
@@ -222,5 +222,6 @@ def keep(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     found = join(docs.select(key.alias("doc_id"), "text"), size, percent)
-    first = found.where("doc_id <=> component_id").select(F.to_json("doc_id").alias("row_key")).distinct()
-    return docs.withColumn("row_key", F.to_json(key)).join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    name = free_name(docs, "row_key")
+    first = found.where("doc_id <=> component_id").select(F.to_json("doc_id").alias(name)).distinct()
+    return docs.withColumn(name, F.to_json(key)).join(first, name, "left_semi").dropDuplicates([name]).drop(name)

@@ -90,6 +90,9 @@ def fit(rows: DataFrame, label: str, metadata: Sequence[str] = (), size: int = 4
     names = ["label", "places", "amounts", "stats"]
     rows = _rows(rows.where(F.col(label).isNotNull()), metadata, F.col(label).cast("int").alias("label"))
     got = samples.uniform(rows, "doc_id", size).mapInArrow(run, "label int, places binary, amounts binary, stats binary").toArrow()
+    # The steps depend on the order of the texts, which must not depend on how rows were partitioned.
+    texts = list(zip(*(got.column(n).to_pylist() for n in names)))
+    got = got.take(pa.array(sorted(range(len(texts)), key=texts.__getitem__), pa.int64()))
     labels = got.column("label").to_numpy()
     read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in got.column(name)]
     width = STATISTICS + len(metadata)

@@ -27,14 +27,15 @@ MAX_REPEATED_WORDS = 0.5
 #: A header that comes again as a footer fills up to a quarter of a short text, so the
 #: limits lie above that.
 MAX_REPEATED_CHARS = {5: 0.35, 6: 0.34, 7: 0.33, 8: 0.32, 9: 0.31, 10: 0.30}
-#: Greatest share of the text's bytes inside lines that repeat an earlier one.
+#: Greatest share of the text's characters inside lines that repeat an earlier one.
 MAX_REPEATED_LINE_CHARS = 0.30
 
 _SYMBOLS = b"#*$%&|<>"
-_NOT_COUNTED = SPACES + bytes(range(0x80, 0xC0))  # white space and UTF-8 continuation bytes
+_NOT_FIRST = bytes(range(0x80, 0xC0))  # the bytes of a UTF-8 character after its first
+_NOT_COUNTED = SPACES + _NOT_FIRST
 
 SCHEMA = (
-    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "repeated_chars double, repeated_line_chars double, base_failed boolean, kept boolean"
 )
 
@@ -67,13 +68,13 @@ def _later(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def judge(text: bytes, lengths: np.ndarray, hashes: np.ndarray) -> tuple:
-    """The rule values of one text, given the bytes in and the hash of each of its words."""
+    """The rule values of one text, given the characters in and the hash of each of its words."""
     n = len(hashes)
     chars = len(text.translate(None, _NOT_COUNTED))
     symbols = len(text) - len(text.translate(None, _SYMBOLS))
     lines = Counter(x for x in text.split(b"\n") if x.strip(SPACES))
     repeated_lines = lines.total() - len(lines)
-    line_bytes = sum(len(x) * (c - 1) for x, c in lines.items()) if repeated_lines else 0
+    line_chars = sum(len(x.translate(None, _NOT_FIRST)) * (c - 1) for x, c in lines.items()) if repeated_lines else 0
 
     again = _repeats(windows(hashes, 3))
     repeat_words = int(_covered(np.flatnonzero(again), 3, n).sum()) if again.any() else 0
@@ -90,7 +91,7 @@ def judge(text: bytes, lengths: np.ndarray, hashes: np.ndarray) -> tuple:
             share = int(lengths[_covered(at, size, n)].sum()) / total if len(at) else 0.0
             over, worst = over or share > limit, max(worst, share)
     failed = n < MIN_WORDS or repeat_words > MAX_REPEATED_WORDS * n
-    line_share = line_bytes / len(text) if text else 0.0
+    line_share = line_chars / len(text.translate(None, _NOT_FIRST)) if line_chars else 0.0
     over = over or line_share > MAX_REPEATED_LINE_CHARS
     return n, chars, symbols, repeated_lines, repeat_words, worst, line_share, failed, not failed and not over
 
@@ -98,7 +99,9 @@ def judge(text: bytes, lengths: np.ndarray, hashes: np.ndarray) -> tuple:
 def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple]]]:
     for batch, data, offsets in blocks(batches, "text"):
         starts, ends, hashes, first = words(data, offsets)
-        sizes = ends - starts
+        # Characters, not bytes: those that begin one.
+        chars = np.concatenate([[0], np.cumsum(data[offsets[0] : offsets[-1]] & 0xC0 != 0x80)])
+        sizes = chars[ends - offsets[0]] - chars[starts - offsets[0]]
         yield batch, [
             judge(data[a:b].tobytes(), sizes[i:j], hashes[i:j])
             for a, b, i, j in zip(offsets[:-1], offsets[1:], first[:-1], first[1:])
@@ -111,10 +114,11 @@ def measure(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, rows in _judged(batches):
             columns = [pa.array(c) for c in zip(*rows)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *columns], names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
-    names = [c.split()[0] for c in SCHEMA.split(", ")]
-    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+    names = ["doc_id", *(c.split()[0] for c in SCHEMA.split(", "))]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {SCHEMA}")
 
 
 def keep(docs: DataFrame) -> DataFrame:

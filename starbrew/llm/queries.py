@@ -106,7 +106,7 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sharding.place(_table(spark, data_dir, "documents"), [f"shard-{i:03d}" for i in range(64)])
+    return sharding.place(_table(spark, data_dir, "documents"), [f"shard-{i:03d}" for i in range(64)]).select("doc_id", "slot", "shard")
 
 
 def packed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,10 @@ def fill(shards: Sequence[str], slots: int = SLOTS) -> np.ndarray:
 
 
 def place(docs: DataFrame, shards: Sequence[str], slots: int = SLOTS) -> DataFrame:
-    """doc_id, slot and shard of every document; needs the columns doc_id and text."""
+    """The documents with their slot and shard, which replace columns of these names; needs doc_id and text."""
     owners = fill(shards, slots)
     table = docs.sparkSession.createDataFrame(list(enumerate(shards[i] for i in owners)), "slot int, shard string")
     key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64(F.coalesce("text", F.lit(""))))
-    rows = docs.select("doc_id", F.pmod(key, F.lit(slots)).cast("int").alias("slot"))
-    return rows.join(F.broadcast(table), "slot").select("doc_id", "slot", "shard")  # one row per slot: a fixed size
+    kept = docs.drop("slot", "shard")
+    rows = kept.withColumn("slot", F.pmod(key, F.lit(slots)).cast("int"))
+    return rows.join(F.broadcast(table), "slot").select(*kept.columns, "slot", "shard")  # one row per slot: a fixed size

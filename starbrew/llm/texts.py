@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SPACES = b" \t\n\x0b\x0c\r"
 #: Texts are hashed in chunks of this many bytes, so one very long text needs little memory.
@@ -52,6 +52,14 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(name, "1000")
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """The name, or a longer one if the frame has such a column already, in any case of letters."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and the offsets between them; a null text counts as empty."""
     texts = pc.fill_null(column, "").cast(pa.large_string())

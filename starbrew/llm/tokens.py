@@ -67,14 +67,14 @@ def cuts(text: np.ndarray, kinds: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts with the tokenizer file at `path`; special tokens count as plain text."""
+    """Encodes texts with the tokenizer file at `path`, which may know added tokens such as an end mark."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses all cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._clear()
 
     def _clear(self) -> None:
@@ -99,6 +99,8 @@ class Encoder:
         kinds = _classes()[letters]
         kinds[marks] = _END
         unsure = np.maximum.reduceat(kinds == _UNSURE, marks - lengths)
+        if any(t in whole for t in self.added):
+            unsure |= [any(t in text for t in self.added) for text in texts]
         begin = cuts(letters, kinds)
         ids, total = self._pieces(whole, letters, begin, kinds[begin] == _END, end)
         ends = total[np.searchsorted(begin, marks)]

@@ -174,7 +174,6 @@ def test_packing_round_trip(spark):
     rng = random.Random(5)
     texts = [*ODD, *(_prose(rng, ["it's", " 12", "naïve", "x\n\n", "<|endoftext|>"], rng.randrange(1, 900)) for _ in range(60))]
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     rows = packing.pack(_docs(spark, texts), TOKENIZER).collect()
     ids, sequences = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
@@ -214,3 +213,50 @@ def test_quality_rules_reject_repetition_only(spark):
     got = {r.doc_id: r for r in quality_rules.measure(_docs(spark, [clean, f"{block}\n{block}\n{block}", "few words"])).collect()}
     assert got[0].kept and not got[1].kept and not got[2].kept
     assert got[1].n_dup_lines == 2 and got[1].n_repeat_words == 180 and got[2].base_failed
+
+
+def test_quality_rules_count_characters_and_take_any_id(spark):
+    # Half of the characters repeat, but the repeated ones take more bytes.
+    own, again = " ".join(f"w{i:04d}" for i in range(60)), " ".join(f"漢字{i:03d}" for i in range(20))
+    docs = spark.createDataFrame([("a", f"{own}\n{again}\n{again}")], "doc_id string, text string")
+    got = quality_rules.measure(docs).first()
+    assert got.doc_id == "a"
+    assert got.repeated_chars == pytest.approx(20 * 5 / (60 * 5 + 40 * 5))
+    assert got.repeated_line_chars == pytest.approx(len(again) / len(f"{own}\n{again}\n{again}"))
+
+
+def test_quality_fit_does_not_depend_on_partitions(spark):
+    rng = random.Random(6)
+    rows = [(i, _prose(rng, ["fine", "words", "here"] if i % 2 else ["buy", "now", "here"], 30), i % 2) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scores = []
+    for parts in (1, 7):
+        model = quality_model.fit(docs.repartition(parts, "text"), "label")
+        scores.append(dict(map(tuple, quality_model.score(docs, model).collect())))
+    assert scores[0] == scores[1]
+
+
+def test_stages_keep_columns_with_inner_names(spark):
+    names = ["row_key", "draw", "DRAW_", "slot", "shard", "label", "domains", "n_tokens", "set_id", "shingle", "component_id", "root", "node", "ids", "first"]
+    rng = random.Random(12)
+    rows = [(i, _prose(rng, [f"w{k}" for k in range(900)], 80), "en", *[f"{n}-{i}" for n in names]) for i in range(12)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *names])
+    labelled = docs.select("doc_id", "text", "lang", F.lit("all").alias("domain"))
+    model = mixing.fit(labelled, "domain")
+    kept = language.keep(docs, language.fit(labelled, "lang"))
+    for stage in (quality_rules.keep, ngram_join.keep, lambda d: mixing.apply(d, model, mixing.mix(d, model, {"all": 1.0})[1])):
+        kept = stage(kept)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == sorted(rows)
+    placed = sharding.place(docs, ["a", "b"])
+    assert set(placed.columns) == set(docs.columns) and placed.drop("slot", "shard").count() == 12
+    if os.path.exists(TOKENIZER):
+        assert {r.doc_id for r in packing.pack(kept, TOKENIZER).collect()} == set(range(12))
+
+
+def test_missed_targets_are_reported(spark):
+    rows = [(i, _prose(random.Random(i), ["a", "b"] if i % 2 else ["c", "d"], 40), str(i % 2)) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    model = mixing.fit(docs, "domain")
+    with pytest.warns(UserWarning, match="misses its share"):
+        mixing.mix(docs.where("domain = '1'"), model, {"0": 0.9, "1": 0.1})
