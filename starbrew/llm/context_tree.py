@@ -1,12 +1,15 @@
-"""Byte language model: context-tree weighting over the last three bytes.
+"""Byte language model: context-tree weighting over the last five bytes.
 
-Each byte is a path of eight binary choices. For every context of zero to three preceding
-bytes and every choice, the Krichevsky-Trofimov estimate predicts the next bit from counts;
+Each byte is a path of eight binary choices. For every context of zero to five preceding bytes
+and every choice, the Krichevsky-Trofimov estimate predicts the next bit from counts;
 context-tree weighting mixes the estimates of all depths by how well each would have coded the
-training texts. The most frequent three-byte contexts have nodes of their own, the others
-share one node below their last two bytes, so the size of the tree has a fixed bound. After
-training, the mixed probabilities are one table with a row for each leaf: scoring looks up one
-entry per byte.
+training texts. Where a context was never seen, the next shorter one predicts in its place.
+
+The model is a table with the count of every run of six bytes, so it grows with the training
+texts. To score texts, they are taken in blocks of some MB. The distinct runs of all blocks are
+put into the tree, which is weighted in parts: contexts with the same last three bytes lie in
+one part, and the driver holds only the contexts of up to two bytes, at most 65,793. Each block
+then gets the probabilities of its own runs by a join and adds them up for its texts.
 
 A text's probability includes its end, coded as a zero byte, so a null or empty text scores
 the probability of ending at once. A to Z count as a to z. Without training texts all bytes
@@ -15,80 +18,73 @@ are equally likely. Null ids and repeated rows are scored like all others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starbrew.llm.texts import CHUNK, FOLD, blocks
-
-#: Three-byte contexts with a node of their own.
-CONTEXTS = 1 << 14
-DEPTH = 3
+from starbrew.llm.texts import CHUNK, FOLD, buffers
+from starbrew.session import materialize
 
+DEPTH = 5
+#: Runs of bytes in one part of the tree, on average.
+PART = 1 << 18
 
-@dataclass(frozen=True)
-class ContextTree:
-    """Row of a context: rows[groups[last two bytes], byte before them]."""
-
-    groups: np.ndarray
-    rows: np.ndarray
-    log10: np.ndarray  # rows x next byte
 
-
-def _padded(text: np.ndarray) -> Iterator[np.ndarray]:
-    """The text in lower case with its end, in pieces that begin with the three bytes before."""
+def _runs(text: np.ndarray) -> Iterator[np.ndarray]:
+    """Each byte of the text and its end as a number: the byte before it, the one before that, ..., itself."""
     whole = len(text) + 1
     for at in range(0, whole, CHUNK):
         to = min(at + CHUNK, whole)
-        piece = np.zeros(to - at + DEPTH, np.uint8)
+        piece = np.zeros(to - at + DEPTH, np.int64)
         lo = max(at - DEPTH, 0)
         own = FOLD[text[lo : min(to, len(text))]]
         piece[lo - at + DEPTH : lo - at + DEPTH + len(own)] = own
-        yield piece
+        run = piece[DEPTH:].copy()
+        for back in range(1, DEPTH + 1):
+            run |= piece[DEPTH - back : len(piece) - back] << (8 * (DEPTH + 1 - back))
+        yield run
+
 
+def _block_runs(docs: DataFrame) -> DataFrame:
+    """The distinct runs of each block, with their counts: block, run, n."""
 
-def _counts(docs: DataFrame) -> DataFrame:
-    """How often each run of four bytes occurs, as a number with the last byte lowest."""
+    def folded(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        run, at = np.unique(np.concatenate([r for r, _ in found]), return_inverse=True)
+        return run, np.bincount(at, np.concatenate([n for _, n in found])).astype(np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in blocks(batches, "text", 1 << 24):
-            found = []
-            for a, b in zip(offsets[:-1], offsets[1:]):
-                for piece in _padded(data[a:b]):
-                    p = piece.astype(np.uint32)
-                    found.append((p[:-3] << np.uint32(24)) | (p[1:-2] << np.uint32(16)) | (p[2:-1] << np.uint32(8)) | p[3:])
-            gram, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(gram.astype(np.int64)), pa.array(n)], ["gram", "n"])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_block, found, fresh, size = None, [], [], 0
 
-    return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+        def close() -> pa.RecordBatch:
+            run, n = folded([*found, np.unique(np.concatenate(fresh), return_counts=True)] if fresh else found)
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(run), open_block)), pa.array(run), pa.array(n)], ["block", "run", "n"])
 
+        for batch in batches:
+            data, offsets = buffers(batch.column("text"))
+            for block, a, b in zip(batch.column("block").to_pylist(), offsets[:-1], offsets[1:]):
+                if block != open_block and open_block is not None:
+                    yield close()
+                    found, fresh, size = [], [], 0
+                open_block = block
+                for run in _runs(data[a:b]):
+                    fresh.append(run)
+                    size += len(run)
+                    if size >= 1 << 22:
+                        found.append(np.unique(np.concatenate(fresh), return_counts=True))
+                        fresh, size = [], 0
+        if open_block is not None:
+            yield close()
 
-def fit(docs: DataFrame) -> ContextTree:
-    """Count all training texts; the driver gets at most 256 counts for each leaf."""
-    grams = _counts(docs).persist()
-    context = F.shiftright("gram", 8)
-    frequent = grams.groupBy(context.alias("own")).agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "own").limit(CONTEXTS)
-    kept = frequent.select("own")
-    # Contexts without a node of their own are numbered from 2**24 by their last two bytes.
-    leaf = F.coalesce("own", context.bitwiseAND(0xFFFF) + (1 << 24))
-    leaves = grams.join(F.broadcast(kept), context == F.col("own"), "left")
-    counts = leaves.groupBy(leaf.alias("leaf"), F.col("gram").bitwiseAND(255).alias("next")).agg(F.sum("n").alias("n")).toArrow()
-    grams.unpersist()
-    return _weighted(*(counts.column(c).to_numpy() for c in ("leaf", "next", "n")))
+    return docs.select("block", "text").mapInArrow(count, "block long, run long, n long")
 
 
-def _bits(counts: np.ndarray) -> np.ndarray:
-    """Counts of the 512 nodes of each row's binary tree of bytes; node k has children 2k and 2k + 1."""
-    nodes = np.zeros((len(counts), 512))
-    nodes[:, 256:] = counts
-    for level in range(7, -1, -1):
-        at = np.arange(1 << level, 2 << level)
-        nodes[:, at] = nodes[:, 2 * at] + nodes[:, 2 * at + 1]
-    return nodes
+def fit(docs: DataFrame) -> DataFrame:
+    """Count every run of six bytes in texts that `texts.in_blocks` has stored: run, n."""
+    return materialize(_block_runs(docs).groupBy("run").agg(F.sum("n").alias("n")), "byte-runs")[0]
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -98,69 +94,147 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
 
 
-def _estimate(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each choice of each row: the estimate that the bit is 1, and how it coded the past (log)."""
-    nodes = _bits(counts)
-    zero, one = nodes[:, 0::2][:, 1:256], nodes[:, 1::2][:, 1:256]
-    coded = _log_gamma(zero + 0.5) + _log_gamma(one + 0.5) - _log_gamma(zero + one + 1) - np.log(np.pi)
-    return (one + 0.5) / (zero + one + 1), coded
-
-
-def _weight(coded: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weight of the node's own estimate against its children, and both together (log)."""
-    return 1 / (1 + np.exp(np.clip(below - coded, -700, 700))), np.logaddexp(coded, below) - np.log(2)
-
-
-def _weighted(leaf: np.ndarray, following: np.ndarray, n: np.ndarray) -> ContextTree:
-    leaves, at = np.unique(leaf, return_inverse=True)
-    counts = np.zeros((len(leaves), 256))
-    counts[at, following] = n
-    pairs, parent = np.unique(leaves & 0xFFFF, return_inverse=True)
-
-    def summed(rows: np.ndarray, to: np.ndarray, size: int) -> np.ndarray:
-        total = np.zeros((size, rows.shape[1]))
-        np.add.at(total, to, rows)
-        return total
-
-    two = summed(counts, parent, len(pairs))
-    one = summed(two, pairs & 255, 256)
-    own3, coded3 = _estimate(counts)
-    own2, coded2 = _estimate(two)
-    own1, coded1 = _estimate(one)
-    own0, coded0 = _estimate(one.sum(0, keepdims=True))
-    weight2, coded2 = _weight(coded2, summed(coded3, parent, len(pairs)))
-    weight1, coded1 = _weight(coded1, summed(coded2, pairs & 255, 256))
-    weight0, _ = _weight(coded0, coded1.sum(0, keepdims=True))
-
-    below2 = weight2[parent] * own2[parent] + (1 - weight2[parent]) * own3
-    last = np.concatenate([pairs[parent] & 255, np.arange(256)])
-    # A pair of bytes never seen predicts nothing: the last 256 rows stand for those.
-    chance = np.concatenate([below2, np.full((256, 255), 0.5)])
-    chance = weight1[last] * own1[last] + (1 - weight1[last]) * chance
-    chance = weight0 * own0 + (1 - weight0) * chance
-    table = np.zeros((len(chance), 256), np.float32)
+@dataclass(frozen=True)
+class _Choice:
+    """One of the eight choices of a byte, in all contexts of one length."""
+
+    node: np.ndarray  # context and the bits already chosen, in order
+    of: np.ndarray  # position of each run's node
+    parent: np.ndarray  # position of the node without its earliest byte
+    own: np.ndarray  # estimate that the bit is 1
+    coded: np.ndarray  # log probability that the estimates gave to the training bits
+    seen: np.ndarray
+
+
+def _shortened(run: np.ndarray, n: np.ndarray, times: int) -> list[tuple]:
+    """The runs, then with one context byte less each time: runs, counts, position in the next."""
+    out = []
+    for _ in range(times):
+        shorter, up = np.unique((run >> 16 << 8) | (run & 255), return_inverse=True)
+        out.append((run, n, up))
+        run, n = shorter, np.bincount(up, n, len(shorter))
+    return [*out, (run, n, None)]
+
+
+def _choices(runs: list[tuple], level: int) -> list[_Choice]:
+    """The choice of bit `level` in every context length, longest first."""
+    found: list[_Choice] = []
+    for run, n, up in reversed(runs):
+        key = run >> (8 - level)
+        new = np.diff(key, prepend=-1) != 0
+        of, first = np.cumsum(new) - 1, np.flatnonzero(new)
+        total = np.bincount(of, n, len(first))
+        one = np.bincount(of, n * (run >> (7 - level) & 1), len(first))
+        coded = _log_gamma(total - one + 0.5) + _log_gamma(one + 0.5) - _log_gamma(total + 1) - np.log(np.pi)
+        parent = np.zeros(len(first), np.int64) if up is None else found[-1].of[up[first]]
+        found.append(_Choice(key[first], of, parent, (one + 0.5) / (total + 1), np.where(total > 0, coded, 0.0), total > 0))
+    return found[::-1]
+
+
+def _weights(choices: list[_Choice], below: np.ndarray | None, parents: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Weight of each node's own estimate against its longer contexts, and the sums for the parents."""
+    weights = []
+    for i, c in enumerate(choices):
+        if below is None:  # the longest contexts have only their own estimate
+            weights.append(np.ones(len(c.node)))
+            coded = c.coded
+        else:
+            weights.append(1 / (1 + np.exp(np.clip(below - c.coded, -700, 700))))
+            coded = np.logaddexp(c.coded, below) - np.log(2)
+        below = np.bincount(c.parent, coded, len(choices[i + 1].node) if i + 1 < len(choices) else parents)
+    return weights, below
+
+
+def _descend(choices: list[_Choice], weights: list[np.ndarray], state: tuple) -> tuple:
+    """From short to long contexts: what is mixed so far, the share still open, and the chance if all longer ones are new."""
+    for c, weight in zip(reversed(choices), reversed(weights)):
+        mixed, share, chance = (s[c.parent] for s in state)
+        mixed, share = np.where(c.seen, mixed, chance), np.where(c.seen, share, 0.0)
+        state = mixed + share * weight * c.own, share * (1 - weight), mixed + share * c.own
+    return state
+
+
+def _columns(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [table.column(name).to_numpy() for name in names]
+
+
+def _probabilities(tree: DataFrame, part: Column) -> DataFrame:
+    """The base-10 logarithm of each run's last byte after the others: run, log10."""
+
+    def ordered(table: pa.Table) -> list[tuple]:
+        run, n = _columns(table, "run", "n")
+        order = np.argsort(run)
+        return _shortened(run[order], n[order].astype(float), DEPTH - 2)
+
+    def up(table: pa.Table) -> pa.Table:
+        runs, found = ordered(table), []
+        for level in range(8):
+            *inner, pair = _choices(runs, level)
+            _, coded = _weights(inner, None, len(pair.node))
+            found.append(pa.table({"level": np.full(len(coded), level), "node": pair.node, "coded": coded}))
+        return pa.concat_tables(found)
+
+    parts = tree.groupBy(part)
+    short = F.shiftright("run", 32) * 256 + F.col("run").bitwiseAND(255)
+    run, n = _columns(tree.groupBy(short.alias("run")).agg(F.sum("n").alias("n")).orderBy("run").toArrow(), "run", "n")
+    sums = parts.applyInArrow(up, "level long, node long, coded double").groupBy("level", "node").agg(F.sum("coded").alias("coded"))
+    at, _, coded = _columns(sums.orderBy("level", "node").toArrow(), "level", "node", "coded")
+    runs, tops = _shortened(run, n.astype(float), 2), []
     for level in range(8):
-        symbol = np.arange(256)
-        node, bit = (symbol | 256) >> (8 - level), (symbol >> (7 - level)) & 1
-        table += np.log10(np.where(bit, chance[:, node - 1], 1 - chance[:, node - 1]))
-
-    groups = np.zeros(1 << 16, np.int32)
-    groups[:] = len(pairs) + (np.arange(1 << 16) & 255)
-    groups[pairs] = np.arange(len(pairs))
-    rows = np.repeat(np.concatenate([np.zeros(len(pairs), np.int32), len(leaves) + np.arange(256, dtype=np.int32)])[:, None], 256, 1)
-    shared, single = leaves >> 24 == 1, leaves >> 24 == 0
-    # Where all contexts of a pair have their own node, new ones take the pair's most frequent.
-    order = np.argsort(counts.sum(1), kind="stable")
-    rows[parent[order]] = order[:, None]
-    rows[parent[shared]] = np.flatnonzero(shared)[:, None]
-    rows[parent[single], leaves[single] >> 16] = np.flatnonzero(single)
-    return ContextTree(groups, rows, table)
-
-
-def log_probability(text: np.ndarray, tree: ContextTree) -> float:
-    """The base-10 logarithm of the probability of a text, given as bytes, and its end."""
-    total = 0.0
-    for p in _padded(text):
-        pair = (p[1:-2].astype(np.uint16) << np.uint16(8)) | p[2:-1]
-        total += float(tree.log10[tree.rows[tree.groups[pair], p[:-3]], p[3:]].sum(dtype=np.float64))
-    return total
+        choices = _choices(runs, level)
+        weights, _ = _weights(choices, coded[at == level], 1)
+        tops.append((choices[0].node, _descend(choices, weights, (np.zeros(1), np.ones(1), np.full(1, 0.5)))))
+
+    def down(table: pa.Table) -> pa.Table:
+        runs = ordered(table)
+        total = np.zeros(len(runs[0][0]))
+        for level, (node, state) in enumerate(tops):
+            *inner, pair = _choices(runs, level)
+            weights, _ = _weights(inner, None, len(pair.node))
+            here = np.searchsorted(node, pair.node)
+            chance = _descend(inner, weights, tuple(s[here] for s in state))[2][inner[0].of]
+            total += np.log10(np.where(runs[0][0] >> (7 - level) & 1, chance, 1 - chance))
+        return pa.table({"run": runs[0][0], "log10": total})
+
+    return parts.applyInArrow(down, "run long, log10 double")
+
+
+def _finder(run: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Positions in ordered runs: by a table of hashes, and by search where two runs share a hash."""
+    size = max(len(run) * 4, 2).bit_length()
+    slot = lambda r: (r.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - size)
+    table = np.zeros(1 << size, np.int32)
+    table[slot(run)] = np.arange(len(run))
+
+    def find(wanted: np.ndarray) -> np.ndarray:
+        at = table[slot(wanted)]
+        other = np.flatnonzero(run[at] != wanted)
+        at[other] = np.searchsorted(run, wanted[other])
+        return at
+
+    return find
+
+
+def score(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """The base-10 logarithm of each text's probability: row, score.
+
+    `docs` are texts that `texts.in_blocks` has stored, `counts` is what `fit` returned.
+    """
+    asked, _ = materialize(_block_runs(docs).select("block", "run"), "block-runs")
+    both = counts.unionByName(asked.select("run", F.lit(0).cast("long").alias("n")))
+    tree, seen = materialize(both.groupBy("run").agg(F.sum("n").alias("n")), "context-tree", [F.count(F.lit(1)).alias("runs")])
+    part = F.pmod(F.xxhash64(F.shiftright("run", 24)), F.lit(seen["runs"] // PART + 1)).alias("part")
+
+    def add(texts: pa.Table, known: pa.Table) -> pa.Table:
+        run, log10 = _columns(known, "run", "log10")
+        order = np.argsort(run)
+        run, log10 = run[order], log10[order]
+        find, rows, scores = _finder(run), [], []
+        for batch in texts.to_batches():
+            data, offsets = buffers(batch.column("text"))
+            rows.append(batch.column("row").to_numpy())
+            scores += [sum(float(log10[find(r)].sum()) for r in _runs(data[a:b])) for a, b in zip(offsets[:-1], offsets[1:])]
+        return pa.table({"row": np.concatenate(rows), "score": pa.array(scores, pa.float64())})
+
+    known = asked.join(_probabilities(tree, part), "run").groupBy("block")
+    return docs.select("block", "row", "text").groupBy("block").cogroup(known).applyInArrow(add, "row long, score double")

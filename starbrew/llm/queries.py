@@ -26,7 +26,7 @@ from starbrew.llm import (
     vector_search,
     word_counts,
 )
-from starbrew.llm.texts import small_batches
+from starbrew.llm.texts import in_blocks, small_batches
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,10 +96,10 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = _table(spark, data_dir, "documents")
+    docs = in_blocks(_table(spark, data_dir, "documents"))
     training = docs.where(_fold(7) != 2)
-    tree, vocabulary = context_tree.fit(training), word_counts.count(training)
-    scored = word_counts.score(docs, vocabulary, lambda text: context_tree.log_probability(text, tree))
+    vocabulary = word_counts.count(training)
+    scored = word_counts.score(docs, vocabulary).join(context_tree.score(docs, context_tree.fit(training)), "row")
     return scored.select(
         "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(vocabulary.tokens).alias("train_tokens"), "base_score", "score"
     )

@@ -12,7 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starbrew.session import materialize
 
 SPACES = b" \t\n\x0b\x0c\r"
 #: Texts are hashed in chunks of this many bytes, so one very long text needs little memory.
@@ -132,3 +136,23 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 22)
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
             yield batch.slice(at, to - at), data, offsets[at : to + 1]
             at = to
+
+
+def in_blocks(docs: DataFrame, size: int = 1 << 24) -> DataFrame:
+    """Store doc_id and text with a number for each row and one for each `size` bytes of text or so.
+
+    A block holds successive rows, and more bytes than `size` only for its last text. Row and
+    block numbers are written with the texts, so they stay the same whenever a task runs again.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, done = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            _, offsets = buffers(batch.column("text"))
+            block = first + (done + offsets[:-1] - offsets[0]) // size
+            done += int(offsets[-1] - offsets[0])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(block)], [*batch.schema.names, "block"])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return materialize(rows.mapInArrow(run, f"row long, doc_id {kind}, text string, block long"), "text-blocks")[0]

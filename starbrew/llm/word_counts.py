@@ -6,7 +6,7 @@ shuffled and joined with their counts, so no key of that join can be hot.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log10
 
@@ -59,10 +59,10 @@ def count(docs: DataFrame) -> Vocabulary:
     return Vocabulary(rare, word[order], n[order], int(seen["total"]) + texts, int(seen["distinct"]) + (texts > 0), texts)
 
 
-def score(docs: DataFrame, vocabulary: Vocabulary, text_score: Callable[[np.ndarray], float]) -> DataFrame:
-    """Add-one unigram scores of all texts, next to a score that needs only the text's bytes.
+def score(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add-one unigram scores of texts that `texts.in_blocks` has stored.
 
-    One row per document: doc_id, n_tokens, n_known, base_score and score. A text's tokens are
+    One row per document: row, doc_id, n_tokens, n_known and base_score. A text's tokens are
     its words and one end; every training text had one end as well.
     """
     frequent, counts = vocabulary.words, vocabulary.counts
@@ -78,35 +78,33 @@ def score(docs: DataFrame, vocabulary: Vocabulary, text_score: Callable[[np.ndar
             np.cumsum(np.where(hit, np.log10(counts[at] + 1) if len(frequent) else 0.0, 0.0), out=logs[1:])
             known = np.concatenate([[0], np.cumsum(hit)])
             owner = np.repeat(np.arange(len(batch)), np.diff(first))
-            scores = [text_score(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
             # A text's own row comes first; the odd number as its word spreads these rows over the join.
             own = pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(ids * 2 + 1), pa.array(np.zeros(len(batch), np.int32)), batch.column("doc_id"),
-                 pa.array(np.diff(first)), pa.array(known[first[1:]] - known[first[:-1]]), pa.array(logs[first[1:]] - logs[first[:-1]]), pa.array(scores, pa.float64())],
+                 pa.array(np.diff(first)), pa.array(known[first[1:]] - known[first[:-1]]), pa.array(logs[first[1:]] - logs[first[:-1]])],
                 names,
             )
             yield own
             rest = int((~hit).sum())
-            empty = [pa.nulls(rest, kind) for kind in (batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+            empty = [pa.nulls(rest, kind) for kind in (batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.float64())]
             yield pa.RecordBatch.from_arrays([pa.array(ids[owner[~hit]]), pa.array(word[~hit]), pa.array(np.ones(rest, np.int32)), *empty], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, word long, times int, doc_id {kind}, n_words long, known long, logs double, score double"
+    schema = f"row long, word long, times int, doc_id {kind}, n_words long, known long, logs double"
     names = [c.split()[0] for c in schema.split(", ")]
-    parts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(run, schema)
+    parts = docs.select("row", "doc_id", "text").mapInArrow(run, schema)
     seen = parts.join(vocabulary.rare, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)) * F.col("times"))
     summed = seen.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.sum("n_words").alias("n_words"),
         (F.sum("known") + F.sum(F.when(F.col("n") > 0, 1).otherwise(0))).alias("n_known"),
         (F.sum("logs") + F.sum(F.log10(F.col("n") + 1))).alias("logs"),
-        F.max("score").alias("score"),
     )
     tokens = F.col("n_words") + 1
     return summed.select(
+        "row",
         "doc_id",
         tokens.alias("n_tokens"),
         (F.col("n_known") + F.lit(int(vocabulary.texts > 0))).alias("n_known"),
         (F.col("logs") + F.lit(log10(vocabulary.texts + 1)) - tokens * F.lit(log10(vocabulary.tokens + vocabulary.distinct + 1))).alias("base_score"),
-        "score",
     )

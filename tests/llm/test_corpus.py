@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+from functools import cache
 from itertools import combinations
+from math import exp, lgamma, log, log10, pi
 
 import numpy as np
 import pytest
@@ -23,6 +25,7 @@ from starbrew.llm import (
     vector_search,
     word_counts,
 )
+from starbrew.llm.texts import in_blocks
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 ODD = [None, "", " \n\t", "x", "Ünï 漢字 🙂", "a b c d", "same text " * 40, "same text " * 40]
@@ -75,14 +78,14 @@ def test_every_operator_takes_odd_rows_and_empty_tables(spark):
     for fit_on in (known, known.limit(0)):
         models = (
             language.fit(fit_on, "lang"), quality_model.fit(fit_on, "label"), toxicity.fit(fit_on, "label"),
-            mixing.fit(fit_on, "label"), context_tree.fit(fit_on), word_counts.count(fit_on),
+            mixing.fit(fit_on, "label"), context_tree.fit(in_blocks(fit_on)), word_counts.count(fit_on),
         )
         tongue, quality, toxic, domains, tree, vocabulary = models
         for docs, n in ((odd, len(ODD) + 1), (empty, 0)):
             results = [
                 language.identify(docs, tongue), quality_model.score(docs, quality), toxicity.score(docs, toxic),
                 mixing.mix(docs, domains, {"0": 1.0})[0], sharding.place(docs, ["a", "b"]), quality_rules.measure(docs),
-                ngram_join.join(docs), word_counts.score(docs, vocabulary, lambda t: context_tree.log_probability(t, tree)),
+                ngram_join.join(docs), word_counts.score(in_blocks(docs), vocabulary), context_tree.score(in_blocks(docs), tree),
             ]
             for result in results:
                 rows = result.collect()
@@ -199,12 +202,58 @@ def test_search_equals_brute_force(spark):
     assert set(map(tuple, vector_search.nearest(table, F.col("vec_id") % 50 == 0).collect())) == want
 
 
-def test_context_tree_is_a_distribution_and_learns(spark):
+def _tree_by_hand(training, text):
+    """Context-tree weighting with one dictionary of counts, a bit at a time."""
+    depth, counts, longer = 5, {}, {}
+
+    def choices(t):
+        data = bytes(depth) + t.lower().encode() + b"\0"
+        for i in range(depth, len(data)):
+            for level in range(8):
+                yield data[i - depth : i], (level, data[i] >> (8 - level)), data[i] >> (7 - level) & 1
+
+    for t in training:
+        for context, place, bit in choices(t):
+            for d in range(depth + 1):
+                counts.setdefault((context[depth - d :], place), [0, 0])[bit] += 1
+                if d < depth:
+                    longer.setdefault((context[depth - d :], place), set()).add((context[depth - d - 1 :], place))
+
+    @cache
+    def coded(node):
+        zero, one = counts[node]
+        own = lgamma(zero + 0.5) + lgamma(one + 0.5) - lgamma(zero + one + 1) - log(pi)
+        if node not in longer:
+            return own, 0.0, own
+        below = sum(coded(n)[2] for n in longer[node])
+        return own, below, np.logaddexp(own, below) - log(2)
+
+    def chance(context, place, d):
+        zero, one = counts[context[depth - d :], place]
+        own = (one + 0.5) / (zero + one + 1)
+        if d == depth or (context[depth - d - 1 :], place) not in counts:
+            return own
+        mine, below, _ = coded((context[depth - d :], place))
+        weight = exp(mine - np.logaddexp(mine, below))
+        return weight * own + (1 - weight) * chance(context, place, d + 1)
+
+    total = 0.0
+    for context, place, bit in choices(text):
+        one = chance(context, place, 0) if (b"", place) in counts else 0.5
+        total += log10(one if bit else 1 - one)
+    return total
+
+
+def test_context_tree_equals_one_built_by_hand(spark, monkeypatch):
     rng = random.Random(9)
-    tree = context_tree.fit(_docs(spark, [_prose(rng, ["abc", "abd"], 50) for _ in range(40)]))
-    assert (10.0 ** tree.log10.astype(float)).sum(1) == pytest.approx(np.ones(len(tree.log10)), abs=1e-3)
-    score = lambda t: context_tree.log_probability(np.frombuffer(t, np.uint8), tree)
-    assert score(b"abc abd abc") > score(b"cba dba cba") and score(b"") < 0
+    training = [_prose(rng, ["abc", "abd", "élan", "x"], 20) for _ in range(12)]
+    texts = ["abc abd ABC", "cba dba cba", "", "élan zzz", training[0], "x" * 300]
+    monkeypatch.setattr(context_tree, "PART", 40)  # many parts of the tree
+    counts = context_tree.fit(in_blocks(_docs(spark, training), 100))
+    docs = in_blocks(_docs(spark, texts), 16)
+    got = {r.doc_id: r.score for r in context_tree.score(docs, counts).join(docs, "row").collect()}
+    assert got == pytest.approx({i: _tree_by_hand(training, t) for i, t in enumerate(texts)})
+    assert got[0] > got[1]
 
 
 def test_quality_rules_reject_repetition_only(spark):
