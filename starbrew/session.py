@@ -34,14 +34,15 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(
-    df: DataFrame, purpose: str, metrics: list[Column] | None = None
+    df: DataFrame, purpose: str, metrics: list[Column] | None = None, compression: str = "snappy"
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Compute ``df`` once, write it below the shared folder and read it back.
 
     The written table cuts the lineage: later readers (and retried tasks after a lost
     executor) read the files instead of recomputing shuffles whose outcome could differ,
     such as sampled range bounds. ``metrics`` are aggregate expressions observed during
-    the same write, so counts and sizes need no extra pass; they are returned by name.
+    the same write, so counts and sizes need no extra pass; they are returned by name. Large
+    tables of text take less room with the ``compression`` zstd.
     """
     spark = df.sparkSession
     path = new_work_folder(spark, purpose)
@@ -49,7 +50,7 @@ def materialize(
     if metrics:
         observation = Observation(f"{purpose}-{uuid.uuid4().hex}")
         df = df.observe(observation, *metrics)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     back = spark.read.schema(df.schema).parquet(path)
     return back, (dict(observation.get) if observation is not None else {})
 
