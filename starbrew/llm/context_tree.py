@@ -84,7 +84,7 @@ def _block_runs(docs: DataFrame) -> DataFrame:
 
 def fit(docs: DataFrame) -> DataFrame:
     """Count every run of six bytes in texts that `texts.in_blocks` has stored: run, n."""
-    return materialize(_block_runs(docs).groupBy("run").agg(F.sum("n").alias("n")), "byte-runs")[0]
+    return materialize(_block_runs(docs).groupBy("run").agg(F.sum("n").alias("n")), "byte-runs", compression="zstd")[0]
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -194,9 +194,9 @@ def _probabilities(tree: DataFrame, part: Column) -> DataFrame:
             here = np.searchsorted(node, pair.node)
             chance = _descend(inner, weights, tuple(s[here] for s in state))[2][inner[0].of]
             total += np.log10(np.where(runs[0][0] >> (7 - level) & 1, chance, 1 - chance))
-        return pa.table({"run": runs[0][0], "log10": total})
+        return pa.table({"run": runs[0][0], "log10": total.astype(np.float32)})
 
-    return parts.applyInArrow(down, "run long, log10 double")
+    return parts.applyInArrow(down, "run long, log10 float")
 
 
 def _finder(run: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -220,9 +220,9 @@ def score(docs: DataFrame, counts: DataFrame) -> DataFrame:
 
     `docs` are texts that `texts.in_blocks` has stored, `counts` is what `fit` returned.
     """
-    asked, _ = materialize(_block_runs(docs).select("block", "run"), "block-runs")
+    asked, _ = materialize(_block_runs(docs).select("block", "run"), "block-runs", compression="zstd")
     both = counts.unionByName(asked.select("run", F.lit(0).cast("long").alias("n")))
-    tree, seen = materialize(both.groupBy("run").agg(F.sum("n").alias("n")), "context-tree", [F.count(F.lit(1)).alias("runs")])
+    tree, seen = materialize(both.groupBy("run").agg(F.sum("n").alias("n")), "context-tree", [F.count(F.lit(1)).alias("runs")], "zstd")
     part = F.pmod(F.xxhash64(F.shiftright("run", 24)), F.lit(seen["runs"] // PART + 1)).alias("part")
 
     def add(texts: pa.Table, known: pa.Table) -> pa.Table:
@@ -233,7 +233,7 @@ def score(docs: DataFrame, counts: DataFrame) -> DataFrame:
         for batch in texts.to_batches():
             data, offsets = buffers(batch.column("text"))
             rows.append(batch.column("row").to_numpy())
-            scores += [sum(float(log10[find(r)].sum()) for r in _runs(data[a:b])) for a, b in zip(offsets[:-1], offsets[1:])]
+            scores += [sum(float(log10[find(r)].sum(dtype=np.float64)) for r in _runs(data[a:b])) for a, b in zip(offsets[:-1], offsets[1:])]
         return pa.table({"row": np.concatenate(rows), "score": pa.array(scores, pa.float64())})
 
     known = asked.join(_probabilities(tree, part), "run").groupBy("block")

@@ -138,7 +138,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 22)
             at = to
 
 
-def in_blocks(docs: DataFrame, size: int = 1 << 24) -> DataFrame:
+def in_blocks(docs: DataFrame, size: int = 1 << 25) -> DataFrame:
     """Store doc_id and text with a number for each row and one for each `size` bytes of text or so.
 
     A block holds successive rows, and more bytes than `size` only for its last text. Row and
@@ -155,4 +155,4 @@ def in_blocks(docs: DataFrame, size: int = 1 << 24) -> DataFrame:
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return materialize(rows.mapInArrow(run, f"row long, doc_id {kind}, text string, block long"), "text-blocks")[0]
+    return materialize(rows.mapInArrow(run, f"row long, doc_id {kind}, text string, block long"), "text-blocks", compression="zstd")[0]
