@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starbrew.operators.sketches import DEFAULT_LG_ENTRIES
 from starbrew.plans.layout import STAGING_COLUMNS, read_table
 from starbrew.plans.staging import stage_records
+from starbrew.session import materialize
 from starbrew.sources.tables import TableStore
 
 KEY, STAMP = "brewery_id", "ingested_at_utc"
@@ -73,6 +74,32 @@ def members_as_of(listed: DataFrame, versions: DataFrame) -> DataFrame:
     return merged.where("kind = 1").select(F.col("at").alias("listed_at_utc"), KEY, "version.*")
 
 
+def directory_trend(views: DataFrame) -> DataFrame:
+    """Members per type in each listing, with those gained and lost since the listing before.
+
+    ``views`` are rows of :func:`members_as_of`. Each member is compared with its own last listing;
+    after that only counts per listing and type remain. A type without members still has a row in
+    the listing where it lost its last ones. The first listing has nothing to compare with: NULLs.
+    """
+    along, kind = Window.partitionBy(KEY).orderBy("listed_at_utc"), F.nullif(F.col("brewery_type"), F.lit(""))
+    typed = views.select(KEY, "listed_at_utc", kind.alias("type"))
+    stayed = F.col("type").eqNullSafe(F.lag("type").over(along))
+    steps = typed.withColumns({"seen_at": F.lag("listed_at_utc").over(along), "stayed": stayed})
+    counts, _ = materialize(steps.groupBy("listed_at_utc", "type", "seen_at", "stayed").agg(F.count(F.lit(1)).alias("n")), "trend-counts")
+    # One row per listing, so this window sorts a handful of rows.
+    listings = counts.select("listed_at_utc").distinct().withColumn("previous", F.lag("listed_at_utc").over(Window.orderBy("listed_at_utc")))
+    kept = F.when(F.col("stayed") & (F.col("seen_at") == F.col("previous")), F.col("n")).otherwise(0)
+    now = counts.join(listings, "listed_at_utc").select("listed_at_utc", "previous", "type", F.col("n").alias("now"), kept.alias("kept"), F.lit(0).alias("before"))
+    earlier = counts.select(F.col("listed_at_utc").alias("previous"), "type", F.lit(0).alias("now"), F.lit(0).alias("kept"), F.col("n").alias("before"))
+    both = now.unionByName(earlier.join(listings, "previous"))
+    sums = both.groupBy("listed_at_utc", "previous", "type").agg(*[F.sum(c).alias(c) for c in ("now", "kept", "before")])
+    compared, lost = F.col("previous").isNotNull(), F.col("before") - F.col("kept")
+    return sums.where((F.col("now") > 0) | (lost > 0)).select(
+        "listed_at_utc", "type", F.col("now").alias("breweries"),
+        F.when(compared, F.col("now") - F.col("kept")).alias("gained"), F.when(compared, lost).alias("lost"),
+    )
+
+
 def summarize_loads(staged: DataFrame, lg_entries: int = DEFAULT_LG_ENTRIES) -> DataFrame:
     """One small sketch of the distinct members for each load."""
     members = staged.where(_named())
@@ -107,6 +134,10 @@ def run_members_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return members_as_of(listed, member_versions(_all_loads(spark, data_dir))[0])
 
 
+def run_directory_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory_trend(run_members_as_of(spark, data_dir))
+
+
 def run_distinct_over_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of all spans of loads, answered from the stored summaries alone."""
     store = TableStore.scratch(spark, "load-summaries")

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starbrew.operators.graphs import components
-from starbrew.plans.layout import read_table
+from starbrew.plans.layout import STAGING_COLUMNS, read_table
 from starbrew.plans.staging import stage_records
 from starbrew.plans.star import current_rows
 from starbrew.session import materialize
+from starbrew.sources.tables import TableStore
 
-KEY = "brewery_id"
+KEY, STAMP = "brewery_id", "ingested_at_utc"
+REPLACED_TABLE = "replaced_ids"
 EARTH_KM = 6371.0
 #: The finest cells are about 12 m wide; each level doubles their width.
 LEVELS = 21
@@ -68,6 +70,46 @@ def probable_duplicates(records: DataFrame) -> DataFrame:
     return groups.join(sizes, "root").select(F.col("node").alias(KEY), F.col("root").alias("group_id"), "records")
 
 
+def merged_directory(own: DataFrame, partner: DataFrame) -> DataFrame:
+    """One complete record for each brewery of two directories, with the other ids it had.
+
+    The best record of a group is the directory's own before the partner's, then the latest, then the
+    one with the smallest id. Gaps in it are filled from the next best records; coordinates are only
+    taken as a pair. Ids are unique in each directory; where both have one, the own row counts.
+    """
+    own, partner = own.select(*STAGING_COLUMNS), partner.select(*STAGING_COLUMNS)
+    records = own.withColumn("origin", F.lit(0)).unionByName(partner.join(own, KEY, "left_anti").withColumn("origin", F.lit(1)))
+    grouped = records.join(probable_duplicates(records).select(KEY, "group_id"), KEY, "left").withColumn("group_id", F.coalesce("group_id", KEY))
+    order = Window.partitionBy("group_id").orderBy("origin", F.desc(STAMP), KEY)
+    ranked = grouped.withColumn("rank", F.row_number().over(order))
+
+    def first(value: Column, usable: Column) -> Column:
+        # Rows whose order is NULL do not count; a struct keeps a NULL value apart from no row.
+        held = F.struct(value.alias("value"))
+        return F.coalesce(F.min_by(held, F.when(usable, F.col("rank"))), F.min_by(held, F.col("rank")))["value"]
+
+    site = F.struct("latitude", "longitude")
+    filled = [c for c in STAGING_COLUMNS if c not in (KEY, "name", STAMP, "latitude", "longitude")]
+    best = ranked.groupBy("group_id").agg(
+        *[F.min_by(c, "rank").alias(c) for c in (KEY, "name", STAMP)],
+        *[first(F.col(c), F.col(c) != "").alias(c) for c in filled],
+        first(site, F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("site"),
+        F.array_sort(F.collect_list(F.when(F.col("rank") > 1, F.col(KEY)))).alias("merged_ids"),
+    )
+    return best.select("*", "site.*").select(*STAGING_COLUMNS, "merged_ids")
+
+
+def merge_partner(store: TableStore, partner: DataFrame, name: str = "brewery_registry") -> DataFrame:
+    """Merge a partner's directory into the registry table ``name``; returns the merged records.
+
+    The registry and the table of replaced ids are published together or not at all.
+    """
+    merged, _ = materialize(merged_directory(store.table(name), partner), "merged-directory")
+    replaced = merged.select(F.explode("merged_ids").alias(KEY), F.col(KEY).alias("replaced_by"))
+    store.publish({name: merged.drop("merged_ids"), REPLACED_TABLE: replaced})
+    return merged
+
+
 def _distance_km(lat: Column, lon: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance of two points given in degrees (haversine), to the micrometre."""
     half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)

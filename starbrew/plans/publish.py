@@ -8,7 +8,7 @@ keys are never mixed with older dimension keys.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from starbrew.plans.ingest import RUN, ingest_raw
 from starbrew.plans.layout import FACT_TABLE, GEO_TABLE, STAGING_TABLE, STAR_TABLES, TYPE_TABLE, read_table
-from starbrew.plans.staging import STAGE_RECORDS_SQL
-from starbrew.plans.star import BUILD_ENTITY_TABLE_SQL, model_star, star_ctes
-from starbrew.session import new_work_folder
+from starbrew.plans.staging import STAGE_RECORDS_SQL, stage_records
+from starbrew.plans.star import BUILD_ENTITY_TABLE_SQL, StarSchema, current_rows, fill_places, model_rows, model_star, star_ctes
+from starbrew.session import materialize, new_work_folder
 from starbrew.sources.commits import new_attempt
 from starbrew.sources.export import export_tables, read_csv, write_csv
 from starbrew.sources.tables import TableStore
 
 MODEL_TABLES = [STAGING_TABLE, TYPE_TABLE, GEO_TABLE, FACT_TABLE]
+PLACES_TABLE = "brewery_places"
 
 
 @dataclass
@@ -35,18 +36,37 @@ class Published:
         return self.store.table(FACT_TABLE)
 
 
+def _tables(star: StarSchema) -> dict[str, DataFrame]:
+    return {STAGING_TABLE: star.staging, TYPE_TABLE: star.dim_type, GEO_TABLE: star.dim_geo, FACT_TABLE: star.fact}
+
+
 def build_star_schema(raw: DataFrame, store: TableStore, null_safe: bool = False) -> Published:
     """Stage, reduce, key and check; then publish the four tables and report row counts."""
-    star = model_star(raw, null_safe=null_safe)
-    written = store.publish(
-        {STAGING_TABLE: star.staging, TYPE_TABLE: star.dim_type, GEO_TABLE: star.dim_geo, FACT_TABLE: star.fact}
-    )
+    written = store.publish(_tables(model_star(raw, null_safe=null_safe)))
     counts = store.spark.createDataFrame(
         [(name, written[name]) for name in MODEL_TABLES], "table_name string, cnt bigint"
     )
     return Published(store, counts)
 
 
+def build_with_filled_places(raw: DataFrame, store: TableStore) -> DataFrame:
+    """The star schema with missing states and countries filled in, and a table of all places.
+
+    Returns that table: each brewery's place and the column that was filled in, if any.
+    """
+    staged = stage_records(raw)
+    latest = current_rows(staged)
+    rows, _ = materialize(fill_places(latest.rows), "filled-places")
+    star = model_rows(staged, replace(latest, rows=rows.drop("filled")))
+    places = rows.select("brewery_id", "city", "state_province", "country", "filled")
+    store.publish({**_tables(star), PLACES_TABLE: places})
+    return store.table(PLACES_TABLE)
+
+
+def run_fill_missing_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_with_filled_places(read_table(spark, data_dir, "raw_breweries"), TableStore.scratch(spark, "filled-star"))
+
+
 def _published(spark: SparkSession, data_dir: str) -> Published:
     return build_star_schema(read_table(spark, data_dir, "raw_breweries"), TableStore.scratch(spark, "star"))
 

@@ -177,9 +177,12 @@ def model_star(raw: DataFrame, null_safe: bool = False, strict: bool = False) ->
     All uniqueness checks run here, before any caller can publish a table.
     """
     staged = stage_records(raw, strict=strict)
-    latest = current_rows(staged)
-    current = latest.rows
-    stamp = latest.greatest_order
+    return model_rows(staged, current_rows(staged), null_safe)
+
+
+def model_rows(staged: DataFrame, latest: LatestRows, null_safe: bool = False) -> StarSchema:
+    """The star schema of current rows that are stored already."""
+    current, stamp = latest.rows, latest.greatest_order
     # The two dimensions are independent jobs over the same stored rows, so they run at once.
     with ThreadPoolExecutor(max_workers=2) as pool:
         types = pool.submit(type_dimension, current, stamp)
@@ -197,6 +200,22 @@ def star_from_dir(spark: SparkSession, data_dir: str, null_safe: bool = False) -
     return model_star(read_table(spark, data_dir, "raw_breweries"), null_safe=null_safe)
 
 
+def fill_places(current: DataFrame) -> DataFrame:
+    """Current rows with a missing state or country taken from other breweries of the same city.
+
+    Only a place that lacks just this one part is filled, and only where all complete places of its
+    city agree on it; filled places fill no others. ``filled`` names the column, or is NULL.
+    """
+    known = current.select(*PLACE_COLUMNS).where(" and ".join(f"{c} is not null" for c in PLACE_COLUMNS)).distinct()
+    rows, filled = current, F.lit(None).cast("string")
+    for part, other in (("state_province", "country"), ("country", "state_province")):
+        one = known.groupBy(other, "city").agg(F.min(part).alias(f"only_{part}"), F.max(part).alias("last")).where(F.col(f"only_{part}") == F.col("last"))
+        rows = rows.join(one.drop("last"), [other, "city"], "left")
+        filled = F.when(F.col(part).isNull() & F.col(f"only_{part}").isNotNull(), part).otherwise(filled)
+    parts = [F.coalesce(c, f"only_{c}").alias(c) if c != "city" else F.col(c) for c in PLACE_COLUMNS]
+    return rows.select(*[c for c in current.columns if c not in PLACE_COLUMNS], *parts, filled.alias("filled"))
+
+
 def run_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rows; staged rows with a blank id are written to the table blank_id_quarantine."""
     latest = current_rows(stage_records(read_table(spark, data_dir, "raw_breweries")))
