@@ -69,7 +69,8 @@ def nearest(table: DataFrame, asked: Column, k: int = 5, scale: int = 256) -> Da
         own = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == i).toArrow().combine_chunks()
         if len(own):
             ids, wanted = own.column("vec_id").to_numpy(), _matrix(own.column("vector").chunk(0), width).astype(kind)
-            answers.append(_answer(vectors, ids, wanted, k))
+            # Written at once, so the driver holds the query vectors of one pass only.
+            answers.append(materialize(_answer(vectors, ids, wanted, k), "nearest")[0])
     if not answers:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     best = answers[0]
