@@ -1,16 +1,19 @@
 """Breweries that belong together: the same one under several ids, and the closest others.
 
 Neither job compares all pairs. Names are compared only where two records of one postal code share a
-rare pair of letters that any allowed spelling must keep; coordinates only within neighbouring cells
-of a grid whose size follows the density around each brewery.
+rare pair of letters that any allowed spelling must keep; coordinates only within tiles of about
+equally many places, and with the tiles that a closer place could be in.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starbrew.operators.graphs import components
+from starbrew.operators.keys import dense_key
 from starbrew.plans.layout import STAGING_COLUMNS, read_table
 from starbrew.plans.staging import stage_records
 from starbrew.plans.star import current_rows
@@ -20,8 +23,8 @@ from starbrew.sources.tables import TableStore
 KEY, STAMP = "brewery_id", "ingested_at_utc"
 REPLACED_TABLE = "replaced_ids"
 EARTH_KM = 6371.0
-#: The finest cells are about 12 m wide; each level doubles their width.
-LEVELS = 21
+#: A tile has this many sites at least, and less than twice as many.
+TILE_SITES = 512
 
 
 def name_core(name: Column) -> Column:
@@ -117,33 +120,76 @@ def _distance_km(lat: Column, lon: Column, lat2: Column, lon2: Column) -> Column
     return F.round(2 * EARTH_KM * F.asin(F.sqrt(F.least(part, F.lit(1.0)))), 9)
 
 
-def _cell(axes: list[Column], level: Column) -> list[Column]:
-    """The grid cell of a point of the unit sphere; level 0 has the widest cells."""
-    return [F.floor((a + 1) / 2 * F.pow(F.lit(2), level)).cast("int") for a in axes]
+def _curve(axes: list[str]) -> Column:
+    """Place on a curve through all cells of a fine grid (Z-order), along which neighbours stay close."""
+    steps = [F.floor((F.col(a) + 1) * (1 << 19)).cast("long") for a in axes]
+    bits = [F.shiftleft(F.shiftright(s, i).bitwiseAND(F.lit(1)), 3 * i + k) for k, s in enumerate(steps) for i in range(21)]
+    return sum(bits[1:], bits[0])
 
 
-def _near_sites(sites: DataFrame, k: int) -> DataFrame:
-    """For each site its ``k`` nearest entries ``(km, id)`` at other sites.
+def _points(sites: pa.Table) -> np.ndarray:
+    return np.column_stack([sites[a].to_numpy() for a in "xyz"])
+
+
+def _chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Straight distances between all points of two lists; they order like those along the sphere."""
+    return np.sqrt(sum((a[:, None, i] - b[None, :, i]) ** 2 for i in range(3)))
+
+
+def _reach(chords: np.ndarray, k: int) -> np.ndarray:
+    """How far the k nearest others are at most, with room for rounding; a site is its own first."""
+    if chords.shape[1] <= k:
+        return np.full(len(chords), np.inf)
+    return np.partition(chords, k, axis=1)[:, k] * (1 + 1e-9) + 1e-12
 
-    The finest cell around a site that holds k others bounds the distance of the k-th by its diagonal,
-    which is shorter than a cell of the next level. So the site and its neighbours in that level hold
-    all that is needed.
+
+def near_pairs(sites: DataFrame, k: int) -> DataFrame:
+    """Pairs of sites (``lat``, ``lon`` and ``latitude``, ``longitude``) with each one's ``k`` nearest, and few more.
+
+    Tiles are equal stretches of a curve over the sphere. The k nearest within a site's own tile bound
+    its search, so it asks only the tiles whose bounding box is within that reach. One box per tile
+    passes through the driver.
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    points = sites.withColumns(axes)
-    at = _cell([F.col(a) for a in axes], F.col("level"))
-    levels = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))).select("*", *[c.alias(f"c{i}") for i, c in enumerate(at)])
-    cell = ["level", "c0", "c1", "c2"]
-    full = levels.groupBy(*cell).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > k).drop("n")
-    finest = levels.join(full, cell, "left_semi").groupBy("latitude", "longitude").agg(F.max("level").alias("finest"))
-    asking = points.drop("ids").join(finest, ["latitude", "longitude"], "left")
-    asking = asking.withColumn("level", F.greatest(F.coalesce("finest", F.lit(0)) - 1, F.lit(0)))
-    around = [F.array(*[c + d for d in (-1, 0, 1)]) for c in _cell([F.col(a) for a in axes], F.col("level"))]
-    for i, three in enumerate(around):
-        asking = asking.withColumn(f"c{i}", F.explode(three))
-    asking = asking.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), *cell)
-    found = asking.join(levels.select(*cell, "latitude", "longitude", "ids"), cell).where("lat <> latitude or lon <> longitude")
+    points = sites.select("latitude", "longitude").withColumns(axes).withColumn("curve", _curve(list(axes)))
+    placed, size = dense_key(points, ["curve"], "place")
+    tile = F.floor((F.col("place") - 1) * max(size.rows // TILE_SITES, 1) / max(size.rows, 1))
+    tiles = placed.select(tile.alias("tile"), "latitude", "longitude", *axes)
+    bounds = tiles.groupBy("tile").agg(*[f(a) for f in (F.min, F.max) for a in axes]).collect()
+    boxes = np.array([tuple(b) for b in bounds], dtype=float).reshape(-1, 7)
+
+    def ask(own: pa.Table) -> pa.Table:
+        at = _points(own)
+        reach = _reach(_chords(at, at), k)
+        gaps = np.maximum(np.maximum(boxes[:, 1:4] - at.max(axis=0), at.min(axis=0) - boxes[:, 4:]), 0)
+        asked = []
+        for box in boxes[np.sqrt((gaps**2).sum(axis=1)) <= reach.max()]:
+            gap = np.maximum(np.maximum(box[1:4] - at, at - box[4:]), 0)
+            near = np.flatnonzero(np.sqrt((gap**2).sum(axis=1)) <= reach)
+            part = own.take(near).append_column("reach", pa.array(reach[near]))
+            asked.append(part.set_column(0, "tile", pa.array(np.full(len(near), int(box[0])))))
+        return pa.concat_tables(asked)
+
+    def answer(asking: pa.Table, own: pa.Table) -> pa.Table:
+        at, here, found = _points(asking), _points(own), []
+        for first in range(0, len(at), TILE_SITES):
+            chords = _chords(at[first : first + TILE_SITES], here)
+            reach = np.minimum(asking["reach"].to_numpy()[first : first + TILE_SITES], _reach(chords, k))
+            a, b = np.nonzero(chords <= reach[:, None])
+            sides = ((asking, a + first, ("lat", "lon")), (own, b, ("latitude", "longitude")))
+            found.append(pa.table({n: t[c].take(pa.array(i)) for t, i, names in sides for n, c in zip(names, ("latitude", "longitude"))}))
+        return pa.concat_tables(found)
+
+    place = "latitude double, longitude double"
+    asking = tiles.groupBy("tile").applyInArrow(ask, f"tile long, {place}, x double, y double, z double, reach double")
+    pairs = asking.groupBy("tile").cogroup(tiles.groupBy("tile")).applyInArrow(answer, f"lat double, lon double, {place}")
+    return pairs.where("lat <> latitude or lon <> longitude")
+
+
+def _near_sites(sites: DataFrame, k: int) -> DataFrame:
+    """For each site its ``k`` nearest entries ``(km, id)`` at other sites."""
+    found = near_pairs(sites, k).join(sites, ["latitude", "longitude"])
     found = found.withColumn("km", _distance_km(*[F.col(c) for c in ("lat", "lon", "latitude", "longitude")]))
     found = found.select("lat", "lon", "km", F.explode("ids").alias("id"))
     order = Window.partitionBy("lat", "lon").orderBy("km", "id")

@@ -10,7 +10,7 @@ import pytest
 from support import sf_dir
 
 from starbrew.plans.layout import read_table
-from starbrew.plans.matching import nearest_breweries, probable_duplicates, run_nearest_breweries, run_probable_duplicates
+from starbrew.plans.matching import near_pairs, nearest_breweries, probable_duplicates, run_nearest_breweries, run_probable_duplicates
 from starbrew.plans.star import current_rows
 from starbrew.plans.staging import stage_records
 
@@ -102,3 +102,13 @@ def test_neighbours_of_current_breweries(spark):
     rows = current_rows(stage_records(read_table(spark, data, "raw_breweries"))).rows.collect()
     usable = {r.brewery_id: (r.latitude, r.longitude) for r in rows if r.latitude and r.longitude and abs(r.latitude) <= 90 and abs(r.longitude) <= 180}
     _same_neighbours(run_nearest_breweries(spark, data), usable)
+
+
+def test_crowded_neighbourhoods_compare_few_places(spark):
+    rng = random.Random(9)
+    # Dense towns, with a lone place beside each: the search must not take in whole towns.
+    towns = [(rng.uniform(-60, 60), rng.uniform(-170, 170)) for _ in range(5)]
+    points = {(a + rng.gauss(0, 0.01), b + rng.gauss(0, 0.01)) for a, b in towns for _ in range(600)} | {(a + 0.2, b) for a, b in towns}
+    rows = [(*p, [f"b{i}"]) for i, p in enumerate(sorted(points))]
+    pairs = near_pairs(spark.createDataFrame(rows, "latitude double, longitude double, ids array<string>"), 3)
+    assert 3 * len(rows) <= pairs.count() < 8 * len(rows)
