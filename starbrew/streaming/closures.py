@@ -17,7 +17,7 @@ from starbrew.streaming.landing import landed
 LISTING_SCHEMA = "response_id bigint, listed_at_utc string, outcome string, page int, ids array<string>, stored_at timestamp"
 
 
-def store_listings(spark: SparkSession, landing: str, out_folder: str, files_per_batch: int = 1) -> DataFrame:
+def store_listings(spark: SparkSession, landing: str, out_folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Store the listing pages that have landed since the last call; returns all stored pages."""
     pages = landed(spark, landing, LISTING_SCHEMA, files_per_batch)
     writer = pages.writeStream.format("parquet").option("checkpointLocation", f"{out_folder}/_checkpoint")
@@ -43,6 +43,6 @@ def closed_members(pages: DataFrame, absences: int = 3) -> DataFrame:
     return seen.where(gone).select(KEY, F.col("listed_at_utc").alias("last_listed_at_utc"), "closed_at_utc")
 
 
-def closure_stream(spark: SparkSession, landing: str, out_folder: str, files_per_batch: int = 1) -> DataFrame:
+def closure_stream(spark: SparkSession, landing: str, out_folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Take in what has landed and report all closures known so far."""
     return closed_members(store_listings(spark, landing, out_folder, files_per_batch))
